@@ -1,0 +1,30 @@
+"""Dimension joins with a checked broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension up to this many rows is shipped to every task instead of shuffled.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join a small dimension to a large fact table.
+
+    The dimension's row count is checked first (a cheap action on the small
+    side); within ``row_limit`` it is broadcast so the fact side is not
+    shuffled, beyond it the join falls back to a shuffled join that Spark's
+    adaptive execution may still convert at run time.
+    """
+    if dim.count() <= row_limit:
+        return fact.join(F.broadcast(dim), list(on), how)
+    return fact.join(dim, list(on), how)
