@@ -29,3 +29,12 @@ SHEET_COLUMNS = [
 REQUIRED_SHEET_COLUMNS = ["entity_id", "yr", "mo", *MEASURES]
 
 PANEL_COLUMNS = ["entity_id", "state", "period", *MEASURES]
+
+# Schema of the loaded revenue sheet, for stream sources that cannot infer it.
+SHEET_DDL = (
+    "id_uf string, co_periodo string, state string, entity_id bigint, yr int, mo int, "
+    + ", ".join(f"{c} decimal(22,2)" for c in MEASURES)
+    + ", loaded_at timestamp_ntz, source_file string, obs string"
+)
+# Schema of the raw workbook exports.
+SHEET_FILES_DDL = "file_id bigint, file_name string, sheet string, snapshot date, content string"
