@@ -3,13 +3,19 @@
 The stored table keeps, per entity-month, the latest version's values and
 the set of load times seen (``versions``), so merging is exact whatever the
 arrival order: the newest load wins, an older one changes nothing, and a
-load seen twice is counted once.  Only the months a batch touches are read
-and rewritten (see :class:`erario.sinks.versioned.VersionedTable`).
+load seen twice is counted once.
+
+Rows are stored in cells of one year and one entity bucket; an update reads
+and rewrites only the cells its loads touch (see
+:class:`erario.sinks.versioned.VersionedTable`).  More buckets make a late
+revision cheaper to apply, at the price of more files per year.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.schema import KEY, MEASURES
@@ -18,9 +24,26 @@ from erario.sinks.versioned import VersionedTable
 STORED = ["entity_id", "state", "period", *MEASURES, "loaded_at", "versions"]
 
 
+def bucket_of(entity_id: Column | str = "entity_id", buckets: int = 1) -> Column:
+    """Entity bucket ``0 .. buckets-1`` as text."""
+    entity_id = F.col(entity_id) if isinstance(entity_id, str) else entity_id
+    return F.pmod(F.xxhash64(entity_id), F.lit(buckets)).cast("string")
+
+
+def cell(period: Column | str = "period", entity_id: Column | str = "entity_id", buckets: int = 1) -> Column:
+    """Storage cell of an entity-month: ``yyyy-bucket``."""
+    period = F.col(period) if isinstance(period, str) else period
+    return F.concat(F.date_format(period, "yyyy"), F.lit("-"), bucket_of(entity_id, buckets))
+
+
+def year_cells(years: Sequence[str], buckets: int = 1) -> list[str]:
+    """Every cell of the given years."""
+    return [f"{y}-{b}" for y in years for b in range(buckets)]
+
+
 def current_table(spark: SparkSession, root: str) -> VersionedTable:
-    """The stored current revenue table at ``root``, partitioned by month."""
-    return VersionedTable(spark, root, "period")
+    """The stored current revenue table at ``root``, partitioned by cell."""
+    return VersionedTable(spark, root, "cell")
 
 
 def merge_versions(stored: DataFrame | None, new_versions: DataFrame) -> DataFrame:
@@ -44,25 +67,31 @@ def merge_versions(stored: DataFrame | None, new_versions: DataFrame) -> DataFra
     )
 
 
-def upsert_versions(table: VersionedTable, new_versions: DataFrame, seq: int) -> DataFrame:
-    """Apply new versions as update ``seq``; returns the touched months.
+def upsert_versions(table: VersionedTable, new_versions: DataFrame, seq: int, buckets: int = 1) -> list[str]:
+    """Apply new versions as update ``seq``; returns the touched cells.
 
-    Replaying an update already recorded changes nothing.
+    Replaying an update already recorded changes nothing.  The touched cells
+    are collected (at most years x buckets values) so that reading the stored
+    cells prunes partitions statically.
     """
-    # One row per month of the calendar: a bounded side, safe to broadcast.
-    touched = new_versions.select("period").distinct()
-    stored = table.read()
-    if stored is not None:
-        stored = stored.join(F.broadcast(touched), "period", "left_semi")
-    table.write(merge_versions(stored, new_versions), seq)
+    new_versions = new_versions.withColumn("cell", cell(buckets=buckets))
+    touched = sorted(r.cell for r in new_versions.select("cell").distinct().collect())
+    if not touched:
+        return touched
+    stored = table.read(touched)
+    merged = merge_versions(stored, new_versions.drop("cell")).withColumn("cell", cell(buckets=buckets))
+    table.write(merged, seq, touched)
     return touched
 
 
-def read_current(table: VersionedTable) -> DataFrame | None:
-    """The stored table in the shape of the batch current revenue table."""
-    stored = table.read()
-    if stored is None:
-        return None
+def read_current_rows(stored: DataFrame) -> DataFrame:
+    """Stored rows in the shape of the batch current revenue table."""
     return stored.select(
         "entity_id", "state", "period", *MEASURES, "loaded_at", F.size("versions").cast("int").alias("n_versions")
     )
+
+
+def read_current(table: VersionedTable) -> DataFrame | None:
+    """The stored table in the shape of the batch current revenue table."""
+    stored = table.read()
+    return None if stored is None else read_current_rows(stored)

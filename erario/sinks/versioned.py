@@ -4,8 +4,7 @@ A versioned table is a folder of batches: ``batch=<tag>/<part>=<value>/``.
 Each update writes the complete new content of the partitions it touches
 into a new batch folder and then records ``(seq, tag, part value)`` in the
 manifest (``_manifest``).  The current table is, for every partition value,
-the files of the latest recorded batch that wrote it: a semi-join of the data
-with the manifest's latest entries, which Spark turns into partition pruning.
+the files of the latest recorded batch that wrote it.
 
 Updates are idempotent by sequence number: an update whose ``seq`` is already
 recorded is skipped, so a replayed streaming micro-batch changes nothing.  A
@@ -15,6 +14,8 @@ deleted; a single writer per table is assumed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,17 @@ from erario.session import run_tag
 MANIFEST = "_manifest"
 
 
+def _missing(exc: Exception) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
 class VersionedTable:
-    """A partitioned table updated by replacing whole partitions."""
+    """A partitioned table updated by replacing whole partitions.
+
+    ``part`` is a string partition column; its values should be sized so one
+    task can rewrite one partition (e.g. a year and an entity bucket).
+    """
 
     def __init__(self, spark: SparkSession, root: str, part: str):
         self.spark = spark
@@ -34,58 +44,47 @@ class VersionedTable:
     def _manifest(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/{MANIFEST}")
-        except Exception as exc:  # no update recorded yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        except Exception as exc:
+            if _missing(exc):
                 return None
             raise
 
-    def last_seq(self) -> int:
-        """Greatest recorded sequence number, -1 for an empty table."""
-        manifest = self._manifest()
-        if manifest is None:
-            return -1
-        row = manifest.agg(F.max("seq").alias("s")).first()
-        return -1 if row.s is None else int(row.s)
-
     def has_seq(self, seq: int) -> bool:
         manifest = self._manifest()
         return manifest is not None and manifest.filter(F.col("seq") == seq).limit(1).count() > 0
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
-        """The current table, or None before the first update."""
+    def read(self, values: Sequence[str] | None = None) -> DataFrame | None:
+        """The current table (or only the partitions in ``values``); None before any update."""
         manifest = self._manifest()
         if manifest is None:
             return None
-        latest = manifest.groupBy("part_value").agg(F.max_by("tag", "seq").alias("batch"))
-        reader = self.spark.read
-        if schema:
-            reader = reader.schema(schema)
-        data = reader.parquet(self.root)
-        keep = latest.select(F.col("part_value").alias("_pv"), "batch")
-        # The manifest has one row per partition value: a bounded broadcast side.
+        if values is not None:
+            manifest = manifest.filter(F.col("part_value").isin(list(values)))
+        latest = manifest.groupBy("part_value").agg(F.max_by("tag", "seq").alias("_batch"))
+        data = self.spark.read.parquet(self.root)
+        if values is not None:
+            data = data.filter(F.col(self.part).cast("string").isin(list(values)))
+        # The manifest's latest entries hold one row per partition value: a bounded side.
+        keep = F.broadcast(latest)
         current = data.join(
-            F.broadcast(keep),
-            (data["batch"] == keep["batch"]) & (data[self.part].cast("string") == keep["_pv"]),
-            "left_semi",
+            keep, (data["batch"] == keep["_batch"]) & (data[self.part].cast("string") == keep["part_value"]), "left_semi"
         )
         return current.drop("batch")
 
-    def write(self, df: DataFrame, seq: int) -> bool:
-        """Replace the partitions present in ``df`` (their full new content).
+    def write(self, df: DataFrame, seq: int, values: Sequence[str]) -> bool:
+        """Replace the partitions listed in ``values`` with the rows of ``df``.
 
-        Returns False, writing nothing, when ``seq`` was already recorded.
+        ``df`` must carry the full new content of those partitions.  Returns
+        False, writing nothing, when ``seq`` was already recorded.
         """
         if self.has_seq(seq):
             return False
         tag = f"{seq:012d}-{run_tag()}"
-        path = f"{self.root}/batch={tag}"
-        df.write.mode("errorifexists").partitionBy(self.part).parquet(path)
-        try:
-            written = self.spark.read.parquet(path).select(F.col(self.part).cast("string").alias("part_value")).distinct()
-        except Exception as exc:  # nothing written: the update touched no partition
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return True
-            raise
-        entries = written.select(F.lit(seq).cast("bigint").alias("seq"), F.lit(tag).alias("tag"), "part_value")
-        entries.write.mode("append").parquet(f"{self.root}/{MANIFEST}")
+        # One task per partition value writes one file.
+        clustered = df.repartition(self.part)
+        clustered.write.mode("errorifexists").partitionBy(self.part).parquet(f"{self.root}/batch={tag}")
+        entries = [(seq, tag, str(v)) for v in sorted(set(values))]
+        self.spark.createDataFrame(entries, "seq bigint, tag string, part_value string").coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{self.root}/{MANIFEST}")
         return True

@@ -22,15 +22,18 @@ from erario.plans import analyses
 from erario.plans.panel import apply_swap
 from erario.presets import INDEX_AFTER, SWAP_CORRECTIONS
 from erario.schema import KEY, MEASURES, MONEY_SUM, SHEET_DDL
-from erario.sinks.upsert import current_table, read_current, upsert_versions
+from erario.sinks.upsert import (
+    bucket_of,
+    current_table,
+    read_current,
+    read_current_rows,
+    upsert_versions,
+    year_cells,
+)
 from erario.sinks.versioned import VersionedTable
 from erario.sources.revenue import registry, revenue_rejects, valid_month
 from erario.functions.periods import month_from_parts
 
-# Entities are spread over this many buckets in the stored index table.
-INDEX_BUCKETS = 64
-
-
 def sheet_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Revenue loads arriving as Parquet files under ``folder``."""
     reader = spark.readStream.schema(SHEET_DDL)
@@ -57,19 +60,20 @@ def state_month_totals(current: DataFrame) -> DataFrame:
     )
 
 
-def entity_bucket(buckets: int = INDEX_BUCKETS):
-    return F.pmod(F.xxhash64("entity_id"), F.lit(buckets)).cast("int")
-
-
 class RevenueTables:
-    """Folders of the tables the revenue stream maintains."""
+    """Folders of the tables the revenue stream maintains.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``buckets`` spreads entities over storage cells (year x bucket); choose it
+    so one cell is about one task's worth of data.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self.current = current_table(spark, f"{self.root}/current")
         self.rejects = VersionedTable(spark, f"{self.root}/rejects", "seq")
-        self.totals = VersionedTable(spark, f"{self.root}/state_month_totals", "period")
+        self.totals = VersionedTable(spark, f"{self.root}/state_month_totals", "yr")
         self.index = VersionedTable(spark, f"{self.root}/nominal_index", "bucket")
 
 
@@ -78,31 +82,41 @@ def apply_batch(tables: RevenueTables, rows: DataFrame, entities: DataFrame, seq
     """Apply one batch of loads to the stored tables (idempotent in ``seq``)."""
     rows = rows.persist()
     try:
-        rejects = revenue_rejects(rows, entities).withColumn("seq", F.lit(seq).cast("bigint"))
-        tables.rejects.write(rejects, seq)
-        touched = upsert_versions(tables.current, batch_versions(rows, entities), seq)
-        current = read_current(tables.current)
-        if totals and current is not None:
-            months = current.join(F.broadcast(touched), "period", "left_semi")
-            tables.totals.write(state_month_totals(months), seq)
-        if index and current is not None:
-            refresh_index(tables, current, rows, seq)
+        rejects = revenue_rejects(rows, entities).withColumn("seq", F.lit(str(seq)))
+        tables.rejects.write(rejects, seq, [str(seq)])
+        touched = upsert_versions(tables.current, batch_versions(rows, entities), seq, tables.buckets)
+        if totals and touched:
+            refresh_totals(tables, touched, seq)
+        if index and touched:
+            refresh_index(tables, touched, seq)
     finally:
         rows.unpersist()
 
 
-def refresh_index(tables: RevenueTables, current: DataFrame, rows: DataFrame, seq: int) -> None:
+def refresh_totals(tables: RevenueTables, touched: list[str], seq: int) -> None:
+    """Recompute state-month totals for every year the batch touched."""
+    years = sorted({c.split("-")[0] for c in touched})
+    stored = tables.current.read(year_cells(years, tables.buckets))
+    sums = state_month_totals(read_current_rows(stored)).withColumn("yr", F.date_format("period", "yyyy"))
+    tables.totals.write(sums, seq, years)
+
+
+def refresh_index(tables: RevenueTables, touched: list[str], seq: int) -> None:
     """Recompute the quarterly index for every entity bucket the batch touched.
 
     An index depends on the whole series (its base is the first quarter), so
-    a bucket is recomputed from the current table; other buckets are kept.
+    a touched bucket is recomputed from the stored cells of its index years;
+    other buckets are kept.
     """
-    # At most INDEX_BUCKETS rows: a bounded side.
-    touched = rows.select(entity_bucket().alias("bucket")).distinct()
-    panel = apply_swap(current, SWAP_CORRECTIONS).withColumn("bucket", entity_bucket())
-    panel = panel.join(F.broadcast(touched), "bucket", "left_semi").drop("bucket")
-    index = analyses.nominal_index(panel, INDEX_AFTER).withColumn("bucket", entity_bucket())
-    tables.index.write(index, seq)
+    buckets = sorted({c.split("-")[1] for c in touched})
+    first_year = str(INDEX_AFTER.year + 1)
+    stored = tables.current.read()
+    cell_year = F.substring_index("cell", "-", 1)
+    cell_bucket = F.substring_index("cell", "-", -1)
+    stored = stored.filter((cell_year >= F.lit(first_year)) & cell_bucket.isin(buckets))
+    panel = apply_swap(read_current_rows(stored), SWAP_CORRECTIONS)
+    result = analyses.nominal_index(panel, INDEX_AFTER).withColumn("bucket", bucket_of(buckets=tables.buckets))
+    tables.index.write(result, seq, buckets)
 
 
 def start_revenue_stream(
