@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from erario import presets
-from erario.plans import analyses, panel, quality, real
-from erario.sources import prices, revenue
+from erario.plans import analyses, bulletin, panel, quality, real, workbook_diff
+from erario.session import work_folder
+from erario.sinks.snapshots import publish, read_published
+from erario.sources import prices, revenue, workbooks
 from erario.sources.tables import (
     PRICE_INDEX,
     REVENUE_LINES,
     REVENUE_SHEET,
+    SHEET_FILES,
     TAX_ENTITIES,
     read_table,
 )
@@ -51,8 +54,14 @@ def _deflator(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid sheet rows with registry state and month date."""
-    return revenue.scan_revenue(_sheet(spark, folder), _entities(spark, folder))
+    """Valid sheet rows with registry state and month date.
+
+    The rejected rows are published to ``revenue_rejects`` under the work folder.
+    """
+    sheet, entities = _sheet(spark, folder), _entities(spark, folder)
+    out = work_folder(spark, "scan_revenue")
+    publish(revenue.revenue_rejects(sheet, entities), f"{out}/revenue_rejects")
+    return revenue.scan_revenue(sheet, entities)
 
 
 def revenue_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +74,35 @@ def current_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return panel.current_versions(_sheet(spark, folder), _entities(spark, folder))
 
 
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, SHEET_FILES)
+
+
+def _ingest(spark: SparkSession, folder: str) -> str:
+    """Parse the workbook exports and publish rows and quarantine; returns the output folder."""
+    files, lines = _files(spark, folder), _lines(spark, folder)
+    out = work_folder(spark, "ingest_workbooks")
+    publish(workbooks.ingest_workbooks(files, lines), f"{out}/rows")
+    publish(workbooks.sheet_rejects(files, lines), f"{out}/quarantine")
+    return out
+
+
+def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows parsed from the raw workbook exports (read back from the published table)."""
+    return read_published(spark, f"{_ingest(spark, folder)}/rows")
+
+
+def sheet_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbook lines and files the ingest could not read (read back from the quarantine)."""
+    return read_published(spark, f"{_ingest(spark, folder)}/quarantine")
+
+
+def workbook_sheet_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbook revenue against the sheet's current values."""
+    parsed = workbooks.ingest_workbooks(_files(spark, folder), _lines(spark, folder))
+    return workbook_diff.workbook_sheet_diff(parsed, current_revenue(spark, folder))
+
+
 def revenue_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The current table as it stood at ``presets.AS_OF``."""
     cur = panel.current_versions(_sheet(spark, folder), _entities(spark, folder), as_of=presets.AS_OF)
@@ -298,3 +336,24 @@ def real_sector_quarterly(spark: SparkSession, folder: str) -> DataFrame:
 
 def real_monthly_change(spark: SparkSession, folder: str) -> DataFrame:
     return real.real_monthly_change(_panel(spark, folder), _deflator(spark, folder), presets.CHANGE_AFTER)
+
+
+# --- publishing ---------------------------------------------------------------------
+
+
+def write_report_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the five core sections under the work folder; one row per section with its count."""
+    entities = _entities(spark, folder)
+    out = work_folder(spark, "report_tables")
+    clean = bulletin.clean_panel_table(_sheet(spark, folder), entities, f"{out}/_panel")
+    sections = bulletin.report_sections(clean, entities, _prices(spark, folder), _lines(spark, folder))
+    return bulletin.write_sections(spark, sections, entities, out)
+
+
+def fiscal_bulletin(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole bulletin: clean once, publish every section, report the counts."""
+    entities = _entities(spark, folder)
+    out = work_folder(spark, "fiscal_bulletin")
+    clean = bulletin.clean_panel_table(_sheet(spark, folder), entities, f"{out}/_panel")
+    sections = bulletin.bulletin_sections(clean, entities, _prices(spark, folder), _lines(spark, folder))
+    return bulletin.write_sections(spark, sections, entities, out)

@@ -12,7 +12,7 @@ load and counts none twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -75,13 +75,29 @@ class RevenueTables:
         self.rejects = VersionedTable(spark, f"{self.root}/rejects", "seq")
         self.totals = VersionedTable(spark, f"{self.root}/state_month_totals", "yr")
         self.index = VersionedTable(spark, f"{self.root}/nominal_index", "bucket")
+        self.late = VersionedTable(spark, f"{self.root}/late_loads", "seq")
+
+
+def days_late() -> Column:
+    """Days from the close of a row's revenue month to the day it was loaded."""
+    return F.datediff(F.to_date("loaded_at"), F.add_months(month_from_parts("yr", "mo"), 1))
 
 
 def apply_batch(tables: RevenueTables, rows: DataFrame, entities: DataFrame, seq: int,
-                totals: bool = False, index: bool = False) -> None:
-    """Apply one batch of loads to the stored tables (idempotent in ``seq``)."""
+                totals: bool = False, index: bool = False, max_days_late: int | None = None) -> None:
+    """Apply one batch of loads to the stored tables (idempotent in ``seq``).
+
+    With ``max_days_late``, valid-month loads that arrived later than that
+    after their month closed are set aside in the late table and change
+    nothing else.
+    """
     rows = rows.persist()
     try:
+        if max_days_late is not None:
+            late = F.coalesce(valid_month() & (days_late() > max_days_late), F.lit(False))
+            aside = rows.filter(late).withColumn("days_late", days_late()).withColumn("seq", F.lit(str(seq)))
+            tables.late.write(aside, seq, [str(seq)])
+            rows = rows.filter(~late)
         rejects = revenue_rejects(rows, entities).withColumn("seq", F.lit(str(seq)))
         tables.rejects.write(rejects, seq, [str(seq)])
         touched = upsert_versions(tables.current, batch_versions(rows, entities), seq, tables.buckets)
@@ -126,12 +142,13 @@ def start_revenue_stream(
     checkpoint: str,
     totals: bool = False,
     index: bool = False,
+    max_days_late: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the upsert stream; ``available_now`` processes what has landed, then stops."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(tables, batch, entities, int(batch_id), totals=totals, index=index)
+        apply_batch(tables, batch, entities, int(batch_id), totals=totals, index=index, max_days_late=max_days_late)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -155,3 +172,8 @@ def read_totals(tables: RevenueTables) -> DataFrame | None:
 def read_rejects(tables: RevenueTables) -> DataFrame | None:
     rejects = tables.rejects.read()
     return None if rejects is None else rejects.drop("seq")
+
+
+def read_late(tables: RevenueTables) -> DataFrame | None:
+    late = tables.late.read()
+    return None if late is None else late.drop("seq")
