@@ -42,8 +42,14 @@ def _prices(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PRICE_INDEX)
 
 
-def _panel(spark: SparkSession, folder: str) -> DataFrame:
-    return panel.clean_panel(_sheet(spark, folder), _entities(spark, folder))
+def _panel(spark: SparkSession, folder: str, after=presets.PANEL_AFTER) -> DataFrame:
+    """The cleaned panel; a later cutoff of the analysis is applied at the scan.
+
+    An analysis cutoff later than the panel's gives the same rows whether it
+    is applied before or after versioning (both keep whole entity-months),
+    and applied first it reaches Parquet as a year bound.
+    """
+    return panel.clean_panel(_sheet(spark, folder), _entities(spark, folder), after=max(after, presets.PANEL_AFTER))
 
 
 def _deflator(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,15 +163,15 @@ def quarterly_change(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_change(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.monthly_change(_panel(spark, folder), presets.CHANGE_AFTER)
+    return analyses.monthly_change(_panel(spark, folder, presets.CHANGE_AFTER), presets.CHANGE_AFTER)
 
 
 def annual_tax_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.annual_tax_shares(_panel(spark, folder), presets.SHARES_AFTER)
+    return analyses.annual_tax_shares(_panel(spark, folder, presets.SHARES_AFTER), presets.SHARES_AFTER)
 
 
 def annual_tax_shares_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.annual_tax_shares_by_state(_panel(spark, folder), presets.SHARES_AFTER)
+    return analyses.annual_tax_shares_by_state(_panel(spark, folder, presets.SHARES_AFTER), presets.SHARES_AFTER)
 
 
 def quarterly_tax_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,21 +183,25 @@ def entity_share_of_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sector_quarterly(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.sector_quarterly(_panel(spark, folder), _lines(spark, folder), presets.SECTOR_QUARTERLY_AFTER)
+    return analyses.sector_quarterly(
+        _panel(spark, folder, presets.SECTOR_QUARTERLY_AFTER), _lines(spark, folder), presets.SECTOR_QUARTERLY_AFTER
+    )
 
 
 def sector_quarterly_pooled(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.sector_quarterly_pooled(
-        _panel(spark, folder), _lines(spark, folder), presets.SECTOR_QUARTERLY_AFTER
+        _panel(spark, folder, presets.SECTOR_QUARTERLY_AFTER), _lines(spark, folder), presets.SECTOR_QUARTERLY_AFTER
     )
 
 
 def sector_quarterly_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.sector_quarterly_shares(_panel(spark, folder), presets.SECTOR_QUARTERLY_AFTER)
+    return analyses.sector_quarterly_shares(_panel(spark, folder, presets.SECTOR_QUARTERLY_AFTER), presets.SECTOR_QUARTERLY_AFTER)
 
 
 def sector_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.sector_monthly(_panel(spark, folder), _lines(spark, folder), presets.SECTOR_MONTHLY_AFTER)
+    return analyses.sector_monthly(
+        _panel(spark, folder, presets.SECTOR_MONTHLY_AFTER), _lines(spark, folder), presets.SECTOR_MONTHLY_AFTER
+    )
 
 
 def sector_monthly_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,15 +216,15 @@ def tax_stack_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nominal_index(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.nominal_index(_panel(spark, folder), presets.INDEX_AFTER)
+    return analyses.nominal_index(_panel(spark, folder, presets.INDEX_AFTER), presets.INDEX_AFTER)
 
 
 def nominal_index_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.nominal_index_by_state(_panel(spark, folder), presets.INDEX_AFTER)
+    return analyses.nominal_index_by_state(_panel(spark, folder, presets.INDEX_AFTER), presets.INDEX_AFTER)
 
 
 def nominal_index_pooled(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.nominal_index_pooled(_panel(spark, folder), presets.INDEX_AFTER)
+    return analyses.nominal_index_pooled(_panel(spark, folder, presets.INDEX_AFTER), presets.INDEX_AFTER)
 
 
 def latest_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,11 +327,13 @@ def real_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def real_index(spark: SparkSession, folder: str) -> DataFrame:
-    return real.real_index(_panel(spark, folder), _deflator(spark, folder), presets.INDEX_AFTER)
+    return real.real_index(_panel(spark, folder, presets.INDEX_AFTER), _deflator(spark, folder), presets.INDEX_AFTER)
 
 
 def real_index_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    return real.real_index_by_state(_panel(spark, folder), _deflator(spark, folder), presets.INDEX_AFTER)
+    return real.real_index_by_state(
+        _panel(spark, folder, presets.INDEX_AFTER), _deflator(spark, folder), presets.INDEX_AFTER
+    )
 
 
 def real_annual_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,12 +342,15 @@ def real_annual_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def real_sector_quarterly(spark: SparkSession, folder: str) -> DataFrame:
     return real.real_sector_quarterly(
-        _panel(spark, folder), _deflator(spark, folder), _lines(spark, folder), presets.SECTOR_QUARTERLY_AFTER
+        _panel(spark, folder, presets.SECTOR_QUARTERLY_AFTER), _deflator(spark, folder), _lines(spark, folder),
+        presets.SECTOR_QUARTERLY_AFTER,
     )
 
 
 def real_monthly_change(spark: SparkSession, folder: str) -> DataFrame:
-    return real.real_monthly_change(_panel(spark, folder), _deflator(spark, folder), presets.CHANGE_AFTER)
+    return real.real_monthly_change(
+        _panel(spark, folder, presets.CHANGE_AFTER), _deflator(spark, folder), presets.CHANGE_AFTER
+    )
 
 
 # --- publishing ---------------------------------------------------------------------
