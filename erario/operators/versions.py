@@ -51,6 +51,21 @@ def latest_versions(
     )
 
 
+def latest_rows(rows: DataFrame, key: Sequence[str], values: Sequence[str], version: str = "loaded_at") -> DataFrame:
+    """One row per key with the latest version's values, in a single aggregation.
+
+    Structs compare field by field, so the maximum of ``(version, values...)``
+    is the latest load and, among differing rows of that load, the greatest
+    values column by column: the same row :func:`load_versions` followed by
+    :func:`latest_versions` keeps.  Repeats and older versions of a key are
+    combined map-side, so only one row per key and map task is shuffled.
+    """
+    latest = F.max(F.struct(version, *values)).alias("_l")
+    return rows.groupBy(*key).agg(latest).select(
+        *key, *[F.col(f"_l.{c}").alias(c) for c in values], F.col(f"_l.{version}").alias(version)
+    )
+
+
 def version_summary(versions: DataFrame, key: Sequence[str], value: str, version: str = "loaded_at") -> DataFrame:
     """Per key: number of versions, first and last load and ``value`` in each."""
     return versions.groupBy(*key).agg(

@@ -1,7 +1,7 @@
 """The bulletin's analyses over the cleaned panel.
 
-Every function takes the panel (one row per entity and month, hash-partitioned
-by ``entity_id``; see :mod:`erario.plans.panel`) and returns a DataFrame; no
+Every function takes the panel (one row per entity and month; see
+:mod:`erario.plans.panel`) and returns a DataFrame; no
 function starts a Spark action.  Sums are strict (a null month voids its
 group), ratios are taken in double after exact decimal sums, and tables stay
 wide until the final unpivot so no reshape adds a shuffle.
@@ -36,10 +36,23 @@ from erario.schema import (
     SECTOR_COLUMNS,
     TAX_COLUMNS,
 )
+from erario.sources.lines import known_lines
 
 ENTITY = ["entity_id"]
 
 
+def per_series(panel: DataFrame, by: list[str]) -> DataFrame:
+    """The panel hash-partitioned by ``by`` when it names the entity.
+
+    For an aggregate that a per-entity window follows: the coarser aggregate
+    and the window then reuse one partitioning instead of shuffling twice.
+    An entity holds one row per month, so its partition is bounded by the
+    calendar.  Coarser series keys (a state) are left to the aggregate's own
+    shuffle, which combines their many rows map-side first.
+    """
+    return panel.repartition(*ENTITY) if by == ENTITY else panel
+
+
 def after(panel: DataFrame, cutoff: dt.date | None) -> DataFrame:
     """Panel months strictly after ``cutoff``."""
     return panel if cutoff is None else panel.filter(F.col("period") > F.lit(cutoff))
@@ -54,12 +67,9 @@ def months() -> Column:
 
 
 def sector_labels(lines: DataFrame) -> DataFrame:
-    """``_line -> sector, sector_order`` for the sector lines of the line list.
-
-    The line list has one row per revenue column, so broadcasting it is safe.
-    """
+    """``_line -> sector, sector_order`` for the sector lines of the line list (at most five rows)."""
     return F.broadcast(
-        lines.filter(F.col("line_group") == "sector").select(
+        known_lines(lines, SECTOR_COLUMNS).filter(F.col("line_group") == "sector").select(
             F.col("column_name").alias("_line"),
             strip_code_prefix("source_header").alias("sector"),
             F.col("display_order").alias("sector_order"),
@@ -112,7 +122,7 @@ def annual_revenue_by_kind(panel: DataFrame, entities: DataFrame) -> DataFrame:
 
 def annual_change(panel: DataFrame) -> DataFrame:
     """Year-on-year relative change of total, ICMS, IPVA and ITCD per entity."""
-    yearly = annual_revenue(panel)
+    yearly = annual_revenue(per_series(panel, ENTITY))
     return previous_change(yearly, ENTITY, "yr", INDEX_TAXES).select(
         "entity_id", "yr", *INDEX_TAXES, "n_months"
     )
@@ -120,7 +130,7 @@ def annual_change(panel: DataFrame) -> DataFrame:
 
 def quarterly_change(panel: DataFrame) -> DataFrame:
     """Quarter-on-quarter relative change of total, ICMS, IPVA and ITCD per entity."""
-    quarterly = quarterly_revenue(panel)
+    quarterly = quarterly_revenue(per_series(panel, ENTITY))
     return previous_change(quarterly, ENTITY, "quarter", INDEX_TAXES).select("entity_id", "quarter", *INDEX_TAXES)
 
 
@@ -263,7 +273,7 @@ def sector_monthly_shares(panel: DataFrame, lines: DataFrame) -> DataFrame:
         [{"sector": F.lit(c), "amount": F.col(c)} for c in SECTOR_COLUMNS],
     )
     orders = F.broadcast(
-        lines.filter(F.col("line_group") == "sector").select(
+        known_lines(lines, SECTOR_COLUMNS).filter(F.col("line_group") == "sector").select(
             F.col("column_name").alias("sector"), F.col("display_order").alias("sector_order")
         )
     )
@@ -296,7 +306,7 @@ def _index_long(wide: DataFrame, ids: list[str], extra: list[str]) -> DataFrame:
 
 def quarterly_index(panel: DataFrame, by: list[str], cutoff: dt.date | None) -> DataFrame:
     """Wide quarterly strict sums of the index taxes rebased to each series' first quarter."""
-    sums = after(panel, cutoff).groupBy(*by, quarter_of("period").alias("quarter")).agg(
+    sums = after(per_series(panel, by), cutoff).groupBy(*by, quarter_of("period").alias("quarter")).agg(
         *strict_sums(INDEX_TAXES), months()
     )
     return rebase_to_first(sums, by, "quarter", INDEX_TAXES, base_name="base_quarter")
@@ -369,7 +379,7 @@ def revenue_lines_long(panel: DataFrame, lines: DataFrame) -> DataFrame:
     wide = panel.withColumn("_total", F.col("total"))
     long = unpivot_measures(wide, ["entity_id", "period", "_total"], MEASURES, "line", "amount")
     labels = F.broadcast(
-        lines.select(
+        known_lines(lines, MEASURES).select(
             F.col("column_name").alias("line"),
             F.col("source_header").alias("header"),
             "line_group",

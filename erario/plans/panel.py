@@ -1,10 +1,14 @@
 """From raw loads to the cleaned monthly panel.
 
-Plan shape: the sheet scan is filtered (valid month, cutoff; the year bound
-reaches Parquet), repeats of a load are collapsed by an aggregation that
-combines map-side, versions are hash-partitioned by ``entity_id`` and the
-latest one per entity-month is kept.  Every per-entity window or aggregate
-downstream reuses that partitioning, so the panel is shuffled once.
+Plan shape of the cleaned panel: the sheet scan is filtered (valid month,
+cutoff; the year bound reaches Parquet) and the latest row per entity-month
+is kept by one aggregation that combines repeats and older versions
+map-side, so each map task shuffles at most one row per entity-month.
+
+Tables that also count versions (current revenue, revision history) collapse
+repeats of a load first, hash-partition the versions by ``entity_id`` and
+keep the latest per entity-month there, so per-entity windows downstream
+reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -16,25 +20,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.periods import month_from_parts
-from erario.operators.versions import latest_versions, load_versions, version_summary
+from erario.operators.versions import latest_rows, latest_versions, load_versions, version_summary
 from erario.presets import PANEL_AFTER, SWAP_CORRECTIONS
 from erario.schema import KEY, MEASURES
 from erario.sources.revenue import checked_sheet, period_after, registry, valid_month
 
 
-def sheet_versions(
+def sheet_rows(
     sheet: DataFrame,
     after: dt.date | None = None,
     as_of: dt.datetime | None = None,
     values: Sequence[str] = MEASURES,
 ) -> DataFrame:
-    """One row per ``(entity_id, period, loaded_at)`` of valid-month sheet rows."""
+    """Valid-month sheet rows as ``entity_id, period, loaded_at, values``."""
     sheet = checked_sheet(sheet)
     rows = sheet.filter(valid_month() & period_after(after))
     if as_of is not None:
         rows = rows.filter(F.col("loaded_at") <= F.lit(as_of))
-    rows = rows.select("entity_id", month_from_parts("yr", "mo").alias("period"), "loaded_at", *values)
-    return load_versions(rows, KEY, values)
+    return rows.select("entity_id", month_from_parts("yr", "mo").alias("period"), "loaded_at", *values)
+
+
+def sheet_versions(
+    sheet: DataFrame,
+    after: dt.date | None = None,
+    as_of: dt.datetime | None = None,
+    values: Sequence[str] = MEASURES,
+) -> DataFrame:
+    """One row per ``(entity_id, period, loaded_at)`` of valid-month sheet rows."""
+    return load_versions(sheet_rows(sheet, after, as_of, values), KEY, values)
 
 
 def current_versions(
@@ -80,8 +93,15 @@ def clean_panel(
     after: dt.date = PANEL_AFTER,
     corrections: Sequence[tuple[str, dt.date]] = SWAP_CORRECTIONS,
 ) -> DataFrame:
-    """Current version per entity-month after ``after``, with the source corrections applied."""
-    current = current_versions(sheet, entities, after)
+    """Current version per entity-month after ``after``, with the source corrections applied.
+
+    Unlike :func:`current_versions` it needs no version count, so the latest
+    row is found in one aggregation that combines repeats map-side.
+    """
+    latest = latest_rows(sheet_rows(sheet, after), KEY, MEASURES)
+    current = latest.join(registry(entities), "entity_id", "inner").select(
+        "entity_id", F.col("_registry_state").alias("state"), "period", *MEASURES
+    )
     return apply_swap(current, corrections).select("entity_id", "state", "period", *MEASURES)
 
 

@@ -19,7 +19,7 @@ from erario.functions.periods import quarter_of
 from erario.operators.joins import join_dimension
 from erario.operators.reshape import unpivot_measures
 from erario.operators.series import previous_change, rebase_to_first
-from erario.plans.analyses import ENTITY, after, months, sector_labels
+from erario.plans.analyses import ENTITY, after, months, per_series, sector_labels
 from erario.schema import INDEX_TAXES, SECTOR_COLUMNS, TAX_COLUMNS
 
 
@@ -42,7 +42,7 @@ def real_revenue(nominal: DataFrame, deflator: DataFrame) -> DataFrame:
 
 
 def _real_quarterly_index(panel: DataFrame, deflator: DataFrame, by: list[str], cutoff: dt.date) -> DataFrame:
-    real = deflate(after(panel, cutoff), deflator, INDEX_TAXES)
+    real = deflate(after(per_series(panel, by), cutoff), deflator, INDEX_TAXES)
     aggs = [strict_sum(c).alias(c) for c in INDEX_TAXES]
     if by == ENTITY:
         aggs.append(months())

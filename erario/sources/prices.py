@@ -24,12 +24,14 @@ class UnknownSeriesError(ValueError):
 
 def monthly_series(prices: DataFrame) -> DataFrame:
     """One row per ``(code, period)``; fails on a month with conflicting values."""
+    # Two different non-null values exist exactly when the least and the
+    # greatest differ; unlike a distinct count this stays a hash aggregate.
     grouped = prices.groupBy("code", F.trunc("obs_date", "month").alias("period")).agg(
-        F.count_distinct("index_value").alias("_n_values"),
+        F.min("index_value").alias("_low"),
         F.max("index_value").alias("_value"),
     )
     value = F.when(
-        F.col("_n_values") > 1,
+        F.col("_low") != F.col("_value"),
         F.raise_error(F.concat(F.lit("conflicting index values for "), F.col("code"), F.lit(" "),
                                F.col("period").cast("string"))).cast("double"),
     ).otherwise(F.col("_value"))
@@ -40,10 +42,10 @@ def scan_price_series(prices: DataFrame, codes: Sequence[str] | None = None) ->
     """All (or the requested) series as ``code, period, index_value``.
 
     Requesting a code that is not stored fails before any work is planned;
-    the check reads only the distinct codes.
+    the check brings back at most one row per requested code.
     """
     if codes is not None:
-        stored = {r.code for r in prices.select("code").distinct().collect()}
+        stored = {r.code for r in prices.filter(F.col("code").isin(list(codes))).select("code").distinct().collect()}
         missing = sorted(set(codes) - stored)
         if missing:
             raise UnknownSeriesError(f"unknown price series: {', '.join(missing)}")
@@ -79,7 +81,7 @@ def price_index_check(prices: DataFrame) -> DataFrame:
     """Quality report per series: span, gaps, nulls, repeated and conflicting months."""
     per_month = prices.groupBy("code", F.trunc("obs_date", "month").alias("period")).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct("index_value").alias("_values"),
+        (F.min("index_value") != F.max("index_value")).alias("_conflict"),
         (F.count(F.lit(1)) > F.count("index_value")).alias("_has_null"),
     )
     return per_month.groupBy("code").agg(
@@ -91,5 +93,5 @@ def price_index_check(prices: DataFrame) -> DataFrame:
         ),
         F.count(F.when(F.col("_has_null"), F.lit(1))).alias("null_values"),
         F.count(F.when(F.col("_rows") > 1, F.lit(1))).alias("repeated_months"),
-        F.count(F.when(F.col("_values") > 1, F.lit(1))).alias("conflicting_months"),
+        F.count(F.when(F.col("_conflict"), F.lit(1))).alias("conflicting_months"),
     )

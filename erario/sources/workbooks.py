@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.schema import MEASURES, MONEY
+from erario.sources.lines import known_lines
 
 REVENUE_SHEET_NAME = "arrecadacao"
 
@@ -24,15 +25,9 @@ KEY_HEADERS = {"ESTADO": "state", "ENTIDADE": "entity_id", "ANO": "yr", "MÊS":
 # An amount: optional sign, digits, optional ',' and decimals; no grouping.
 AMOUNT_PATTERN = r"^[+-]?[0-9]+(,[0-9]+)?$"
 
-# Upper bound on the line list, which has one row per revenue column.
-MAX_LINES = 1000
-
-
 def header_map(lines: DataFrame) -> dict[str, str]:
-    """``column_name -> source_header`` from the line list (a small, fixed table)."""
-    rows = lines.select("column_name", "source_header").limit(MAX_LINES + 1).collect()
-    if len(rows) > MAX_LINES:
-        raise ValueError("the revenue line list is unexpectedly large")
+    """``column_name -> source_header`` for the ten money columns (at most ten rows reach the driver)."""
+    rows = known_lines(lines, MEASURES).select("column_name", "source_header").collect()
     return {r.column_name: r.source_header for r in rows}
 
 

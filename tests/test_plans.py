@@ -25,15 +25,28 @@ def test_cutoff_and_columns_reach_the_scan(spark, folder):
     assert "obs" not in sheet_schema and "source_file" not in sheet_schema and "co_periodo" not in sheet_schema
 
 
-def test_panel_is_shuffled_once_by_entity(spark, folder):
-    # Combine repeats, partition versions by entity; the yearly aggregate and
-    # the index windows reuse that partitioning.
-    for job in (jobs.annual_revenue, jobs.nominal_index, jobs.monthly_change):
-        text = plan_of(job(spark, folder))
-        exchanges = re.findall(r"Exchange (hashpartitioning\([^)]*\)|SinglePartition|RoundRobin)", text)
-        hashed = [e for e in exchanges if e.startswith("hashpartitioning")]
-        assert len(hashed) == 2, (job.__name__, exchanges)
-        assert hashed[-1].startswith("hashpartitioning(entity_id#"), hashed
+def hash_exchanges(df) -> list[str]:
+    """Hash-partitioned exchanges of the plan, the first one executed first."""
+    text = plan_of(df)
+    return [e for e in re.findall(r"Exchange (hashpartitioning\([^)]*\))", text)][::-1]
+
+
+def test_versions_resolve_in_one_combined_shuffle(spark, folder):
+    # The latest row per entity-month is found by one aggregation whose only
+    # shuffle is on the entity-month, after repeats are combined map-side.
+    for job in (jobs.clean_panel, jobs.state_monthly_revenue):
+        hashed = hash_exchanges(job(spark, folder))
+        assert re.match(r"hashpartitioning\(entity_id#\d+L?, period#\d+, \d+\)", hashed[0]), hashed
+    assert len(hash_exchanges(jobs.clean_panel(spark, folder))) == 1
+
+
+def test_entity_series_are_shuffled_once_more(spark, folder):
+    # After the entity-month shuffle, a per-entity aggregate and the window
+    # that follows it share a single shuffle on the entity.
+    for job in (jobs.nominal_index, jobs.monthly_change, jobs.quarterly_change, jobs.annual_change, jobs.real_index):
+        hashed = [h for h in hash_exchanges(job(spark, folder)) if "code#" not in h]
+        assert len(hashed) == 2, (job.__name__, hashed)
+        assert re.match(r"hashpartitioning\(entity_id#\d+L?, \d+\)", hashed[1]), (job.__name__, hashed)
 
 
 def test_deflator_is_broadcast(spark, folder):
