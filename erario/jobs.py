@@ -227,6 +227,11 @@ def nominal_index_pooled(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.nominal_index_pooled(_panel(spark, folder, presets.INDEX_AFTER), presets.INDEX_AFTER)
 
 
+def annual_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly nominal index per entity and tax, based on the first full year after 2014."""
+    return analyses.annual_index(_panel(spark, folder, presets.ANNUAL_INDEX_AFTER), presets.ANNUAL_INDEX_AFTER)
+
+
 def latest_growth(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.latest_growth(nominal_index(spark, folder))
 
@@ -330,6 +335,13 @@ def real_index(spark: SparkSession, folder: str) -> DataFrame:
     return real.real_index(_panel(spark, folder, presets.INDEX_AFTER), _deflator(spark, folder), presets.INDEX_AFTER)
 
 
+def real_index_pooled(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly real index with all entities pooled: deflate monthly, sum per quarter, rebase."""
+    return real.real_index_pooled(
+        _panel(spark, folder, presets.INDEX_AFTER), _deflator(spark, folder), presets.INDEX_AFTER
+    )
+
+
 def real_index_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return real.real_index_by_state(
         _panel(spark, folder, presets.INDEX_AFTER), _deflator(spark, folder), presets.INDEX_AFTER

@@ -344,6 +344,29 @@ def nominal_index_pooled(panel: DataFrame, cutoff: dt.date) -> DataFrame:
     )
 
 
+def annual_index(panel: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Yearly index per entity and tax relative to the entity's first full year after ``cutoff``.
+
+    Years are strict sums of the index taxes over the months after the
+    cutoff.  The base year is the entity's earliest year with all twelve
+    months; only full years are indexed, so a partial year keeps its row with
+    a null ``index_value`` and its ``n_months``.  An entity without a full
+    year, or with a null or zero base, has a null index throughout.
+    """
+    yearly = after(per_series(panel, ENTITY), cutoff).groupBy("entity_id", F.year("period").alias("yr")).agg(
+        *strict_sums(INDEX_TAXES), months()
+    )
+    w = Window.partitionBy(*ENTITY)
+    full = F.col("n_months") == 12
+    with_base = yearly.withColumn("base_year", F.min(F.when(full, F.col("yr"))).over(w))
+    base = {c: F.max(F.when(F.col("yr") == F.col("base_year"), F.col(c))).over(w) for c in INDEX_TAXES}
+    indexed = with_base.withColumns({c: F.when(full, ratio(F.col(c), base[c])) for c in INDEX_TAXES})
+    long = unpivot_measures(
+        indexed, ["entity_id", "yr", "base_year", "n_months"], INDEX_TAXES, "tax", "index_value", order="tax_order"
+    )
+    return long.select("entity_id", "yr", "tax", "tax_order", "index_value", "base_year", "n_months")
+
+
 def latest_growth(index: DataFrame) -> DataFrame:
     """Growth of each tax in the entity's latest quarter over its base, with a percent label."""
     latest = index.withColumn("_last", F.max("quarter").over(Window.partitionBy("entity_id"))).filter(

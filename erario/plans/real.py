@@ -3,7 +3,7 @@
 Each month is divided by its own deflator *before* any sum, so a quarter or a
 year is valued at constant prices month by month.  The deflator has one row
 per month of one price series; its size is checked and it is broadcast, so
-the panel keeps its ``entity_id`` partitioning through the join.
+the panel keeps its partitioning through the join.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.numeric import ratio, strict_sum
+from erario.functions.numeric import null_count, ratio, strict_sum
 from erario.functions.periods import quarter_of
 from erario.operators.joins import join_dimension
-from erario.operators.reshape import unpivot_measures
+from erario.operators.reshape import unpivot_measures, unpivot_rows
 from erario.operators.series import previous_change, rebase_to_first
 from erario.plans.analyses import ENTITY, after, months, per_series, sector_labels
 from erario.schema import INDEX_TAXES, SECTOR_COLUMNS, TAX_COLUMNS
@@ -68,6 +68,30 @@ def real_index_by_state(panel: DataFrame, deflator: DataFrame, cutoff: dt.date)
     return long.select("state", "quarter", "tax", "tax_order", "index_value", "n_entities")
 
 
+def real_index_pooled(panel: DataFrame, deflator: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Quarterly real index over all entities: deflate each entity-month, sum per quarter, rebase.
+
+    The real counterpart of the pooled nominal index.  ``n_null`` counts
+    entity-months whose real value is null (a null amount or a month without
+    a deflator); one of them voids the quarter.  After the aggregate there is
+    one row per quarter, so the unkeyed rebase window sees a calendar-sized
+    input.
+    """
+    real = deflate(after(panel, cutoff), deflator, INDEX_TAXES)
+    sums = real.groupBy(quarter_of("period").alias("quarter")).agg(
+        *[strict_sum(c).alias(c) for c in INDEX_TAXES], *[null_count(c).alias(f"_n_{c}") for c in INDEX_TAXES]
+    )
+    wide = rebase_to_first(sums, [], "quarter", INDEX_TAXES)
+    return unpivot_rows(
+        wide,
+        ["quarter"],
+        [
+            {"tax": F.lit(c), "tax_order": F.lit(i), "index_value": F.col(c), "n_null": F.col(f"_n_{c}")}
+            for i, c in enumerate(INDEX_TAXES, start=1)
+        ],
+    )
+
+
 def real_annual_revenue(panel: DataFrame, deflator: DataFrame) -> DataFrame:
     """Yearly sums of monthly real amounts per entity, all five taxes."""
     real = deflate(panel, deflator, TAX_COLUMNS)

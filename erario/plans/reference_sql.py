@@ -397,6 +397,24 @@ NOMINAL_INDEX_POOLED_SQL = (
     + f" FROM r CROSS JOIN {_values(_INDEX)}"
 )
 
+# Yearly index: full years (twelve months) are divided by the entity's first full year.
+ANNUAL_INDEX_SQL = (
+    _with(PANEL_CTE)
+    + ", y AS (SELECT entity_id, CAST(year(period) AS INTEGER) AS yr, "
+    + ", ".join(_strict(c) for c in ["total", "icms", "ipva", "itcd"])
+    + ", count(*) AS n_months FROM panel WHERE period > DATE '2014-12-01' GROUP BY 1, 2)"
+    + ", b AS (SELECT *, min(CASE WHEN n_months = 12 THEN yr END) OVER (PARTITION BY entity_id) AS base_year FROM y)"
+    + ", r AS (SELECT entity_id, yr, base_year, n_months, "
+    + ", ".join(
+        f"CASE WHEN n_months = 12 THEN "
+        f"{_ratio(c, f'max(CASE WHEN yr = base_year THEN {c} END) OVER (PARTITION BY entity_id)')} END AS {c}"
+        for c in ["total", "icms", "ipva", "itcd"]
+    )
+    + " FROM b)"
+    + f" SELECT r.entity_id, r.yr, t.tax, t.tax_order, {_pick('t.tax', ['total', 'icms', 'ipva', 'itcd'])} AS index_value,"
+    + f" r.base_year, r.n_months FROM r CROSS JOIN {_values(_INDEX)}"
+)
+
 LATEST_GROWTH_SQL = (
     "WITH idx AS (" + NOMINAL_INDEX_SQL + ")"
     + """, last AS (SELECT *, max(quarter) OVER (PARTITION BY entity_id) AS lq FROM idx)
@@ -614,6 +632,21 @@ REAL_INDEX_BY_STATE_SQL = (
     + f" r.n_entities FROM r CROSS JOIN {_values(_INDEX)}"
 )
 
+REAL_INDEX_POOLED_SQL = (
+    _with(PANEL_CTE, DEFLATOR_CTE)
+    + _REAL_PANEL
+    + _index_sql(
+        "",
+        "WHERE period > DATE '2018-12-01'",
+        ", " + ", ".join(f"CAST(count(*) - count({c}) AS BIGINT) AS n_{c}" for c in ["total", "icms", "ipva", "itcd"]),
+        ", " + ", ".join(f"n_{c}" for c in ["total", "icms", "ipva", "itcd"]),
+        source="real_panel",
+    )
+    + f" SELECT r.quarter, t.tax, t.tax_order, {_pick('t.tax', ['total', 'icms', 'ipva', 'itcd'])} AS index_value, "
+    + "CASE " + " ".join(f"WHEN t.tax = '{c}' THEN r.n_{c}" for c in ["total", "icms", "ipva", "itcd"]) + " END AS n_null"
+    + f" FROM r CROSS JOIN {_values(_INDEX)}"
+)
+
 REAL_ANNUAL_REVENUE_SQL = (
     _with(PANEL_CTE, DEFLATOR_CTE)
     + _REAL_PANEL

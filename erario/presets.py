@@ -21,6 +21,8 @@ CHANGE_AFTER = dt.date(2017, 11, 1)
 INDEX_AFTER = dt.date(2018, 12, 1)
 SECTOR_QUARTERLY_AFTER = dt.date(2018, 12, 1)
 SECTOR_MONTHLY_AFTER = dt.date(2020, 12, 1)
+# Yearly index: years after this month, based on the first full one.
+ANNUAL_INDEX_AFTER = dt.date(2014, 12, 1)
 
 # Inclusive band highlighted in the nominal revenue chart.
 BAND_START = dt.date(2020, 1, 1)

@@ -123,3 +123,34 @@ def test_constant_deflator_makes_real_index_nominal(spark, golden):
     assert a.keys() == b.keys()
     for k in a:
         assert (a[k] is None and b[k] is None) or a[k] == approx(b[k])
+
+
+def test_real_index_pooled(golden):
+    # Q1 2019 in January-2000 prices: X 120/2 + 143/2.2, Y 237/2 = 243.5; Q2: X 192/2.4 + 300/2.5, Y 108/2.4 = 245.
+    # July 2019 has no deflator, so Q3 is void.
+    clean, deflator = golden
+    idx = real.real_index_pooled(clean, deflator, D(2018, 12, 1))
+    assert idx.columns == ["quarter", "tax", "tax_order", "index_value", "n_null"]
+    assert _one(idx, quarter=D(2019, 1, 1), tax="total").index_value == approx(1.0)
+    assert _one(idx, quarter=D(2019, 4, 1), tax="total").index_value == approx(245 / 243.5)
+    assert _one(idx, quarter=D(2019, 4, 1), tax="icms").index_value == approx((62.5 + 100 + 100 / 2.4) / 195)
+    q3 = _one(idx, quarter=D(2019, 7, 1), tax="total")
+    assert q3.index_value is None and q3.n_null == 1
+
+
+def test_annual_index(spark):
+    # X: 2015 has six months, 2016 and 2017 are full (total 10 and 15 a month), 2018 has one month.
+    # Y: no full year.  Amounts are made up.
+    rows = [fx.sheet_row("X", 2015, m, [1] * 9 + [10]) for m in range(7, 13)]
+    rows += [fx.sheet_row("X", 2016, m, [1] * 9 + [10]) for m in range(1, 13)]
+    rows += [fx.sheet_row("X", 2017, m, [1] * 9 + [15]) for m in range(1, 13)]
+    rows += [fx.sheet_row("X", 2018, 1, [1] * 9 + [20])]
+    rows += [fx.sheet_row("Y", 2017, m, [1] * 9 + [5]) for m in range(1, 12)]
+    clean = panel.clean_panel(fx.sheet(spark, rows), fx.entities(spark), corrections=[])
+    idx = analyses.annual_index(clean, D(2014, 12, 1))
+    assert idx.columns == ["entity_id", "yr", "tax", "tax_order", "index_value", "base_year", "n_months"]
+    total = {r.yr: (r.index_value, r.base_year, r.n_months) for r in idx.filter("entity_id = 1 AND tax = 'total'").collect()}
+    assert total == {2015: (None, 2016, 6), 2016: (1.0, 2016, 12), 2017: (1.5, 2016, 12), 2018: (None, 2016, 1)}
+    assert _one(idx, entity_id=1, yr=2017, tax="icms").index_value == approx(1.0)
+    y = idx.filter("entity_id = 2").collect()
+    assert len(y) == 4 and all(r.index_value is None and r.base_year is None for r in y)
