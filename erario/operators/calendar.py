@@ -32,14 +32,30 @@ def missing_months(panel: DataFrame, by: Sequence[str], period: str = "period")
     return gaps.select(*by, F.explode(months).alias(period), "prev_period", "next_period")
 
 
+def _month_number(c: str):
+    return F.year(c) * 12 + F.month(c)
+
+
 def period_calendar(panel: DataFrame, by: Sequence[str], step_months: int, period: str = "period") -> DataFrame:
-    """Periods ``first + k * step`` up to the last period of each series, flagged if present."""
+    """Periods ``first + k * step`` up to the last period of each series, flagged if present.
+
+    Each present row expands to the calendar periods from itself up to the
+    next present row (itself only for the last), so the series is read once
+    and the work is proportional to its rows plus the calendar periods.
+    """
     if step_months < 1:
         raise ValueError("step_months must be at least 1")
-    extent = panel.groupBy(*by).agg(F.min(period).alias("_lo"), F.max(period).alias("_hi"))
-    steps = F.sequence(F.col("_lo"), F.col("_hi"), F.make_ym_interval(F.lit(0), F.lit(step_months)))
-    cal = extent.select(*by, F.explode(steps).alias(period))
-    present = panel.select(*by, period).withColumn("present", F.lit(True))
-    return cal.join(present, [*by, period], "left").select(
-        *by, period, F.coalesce(F.col("present"), F.lit(False)).alias("present")
+    series = Window.partitionBy(*by)
+    rows = panel.select(
+        *by,
+        F.col(period).alias("_at"),
+        F.min(period).over(series).alias("_first"),
+        F.lead(period).over(series.orderBy(period)).alias("_next"),
     )
+    offset = _month_number("_at") - _month_number("_first")
+    first_step = F.floor((offset + F.lit(step_months - 1)) / F.lit(step_months)).cast("int") * F.lit(step_months)
+    start = F.add_months("_first", first_step)
+    end = F.coalesce(F.add_months("_next", -1), F.col("_at"))
+    steps = F.when(start <= end, F.sequence(start, end, F.make_ym_interval(F.lit(0), F.lit(step_months))))
+    cal = rows.select(*by, "_at", F.explode(steps).alias(period))
+    return cal.select(*by, period, (F.col(period) == F.col("_at")).alias("present"))

@@ -178,15 +178,22 @@ def annual_tax_shares_by_state(panel: DataFrame, cutoff: dt.date) -> DataFrame:
 def entity_share_of_state(panel: DataFrame) -> DataFrame:
     """Each entity's share of its state's monthly ICMS and total.
 
-    State-month sums are an aggregate joined back rather than a window, so a
-    state with very many entities is summed in parallel and never gathered in
-    one task.
+    The state-month sums are windows over ``(state, period)``: the panel is
+    read and its versions resolved once, and a window partition holds one
+    row per entity of the state in that month, so its size is bounded by
+    the registry, not by the volume of loads.
     """
-    state_month = panel.groupBy("state", "period").agg(
-        strict_sum("icms").cast(MONEY_SUM.simpleString()).alias("state_icms"),
-        strict_sum("total").cast(MONEY_SUM.simpleString()).alias("state_total"),
+    w = Window.partitionBy("state", "period")
+
+    def state_sum(c: str) -> Column:
+        # Strict: any null entity value voids the state-month sum.
+        whole = F.count(c).over(w) == F.count(F.lit(1)).over(w)
+        return F.when(whole, F.sum(c).over(w)).cast(MONEY_SUM.simpleString())
+
+    sums = panel.select("entity_id", "state", "period", "icms", "total").withColumns(
+        {"state_icms": state_sum("icms"), "state_total": state_sum("total")}
     )
-    return panel.join(state_month, ["state", "period"], "inner").select(
+    return sums.select(
         "entity_id",
         "state",
         "period",

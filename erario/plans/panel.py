@@ -112,12 +112,10 @@ def swap_report(
 ) -> DataFrame:
     """Entity-months touched by a correction, with IPVA and ITCD before and after."""
     current = current_versions(sheet, entities).filter(correction_match(corrections))
-    swapped = apply_swap(current, corrections)
-    return current.select(
-        "entity_id", "period", F.col("ipva").alias("ipva_before"), F.col("itcd").alias("itcd_before")
-    ).join(
-        swapped.select("entity_id", "period", F.col("ipva").alias("ipva_after"), F.col("itcd").alias("itcd_after")),
-        KEY,
+    before = current.withColumns({"ipva_before": F.col("ipva"), "itcd_before": F.col("itcd")})
+    return apply_swap(before, corrections).select(
+        "entity_id", "period", "ipva_before", "itcd_before",
+        F.col("ipva").alias("ipva_after"), F.col("itcd").alias("itcd_after"),
     )
 
 

@@ -180,3 +180,31 @@ def test_state_names_match_without_case_accents_or_spaces(spark):
                                  "entity_id bigint, state string, uf string, name string, kind string, opened date")
     got = {r.state: (r.canonical, r.n_rows, r.n_mismatch) for r in quality.state_name_check(sheet, ents).collect()}
     assert got == {"  sao  tomé ": ("São Tomé", 1, 0), "Nowhere": (None, 1, 1)}
+
+
+def _months_after(first: dt.date, n: int) -> dt.date:
+    k = first.year * 12 + first.month - 1 + n
+    return D(k // 12, k % 12 + 1, 1)
+
+
+@pytest.mark.parametrize("step", [1, 2, 3, 5, 40])
+def test_period_calendar_equals_brute_force(spark, step):
+    # Made-up series: gaps of several lengths, a single-month entity, an entity with two distant months.
+    present = {
+        1: [D(2018, 1, 1), D(2018, 2, 1), D(2018, 6, 1), D(2018, 7, 1), D(2019, 3, 1), D(2019, 4, 1)],
+        2: [D(2020, 5, 1)],
+        3: [D(2017, 11, 1), D(2021, 2, 1)],
+    }
+    df = spark.createDataFrame(
+        [(e, p) for e, ps in present.items() for p in ps], "entity_id bigint, period date"
+    ).repartition(3)
+    got = sorted(tuple(r) for r in analyses.calendar.period_calendar(df, ["entity_id"], step).collect())
+    expected = []
+    for e, ps in present.items():
+        lo, hi = min(ps), max(ps)
+        k = 0
+        while _months_after(lo, k * step) <= hi:
+            p = _months_after(lo, k * step)
+            expected.append((e, p, p in ps))
+            k += 1
+    assert got == sorted(expected)
