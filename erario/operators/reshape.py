@@ -39,6 +39,11 @@ def unpivot_measures(
     return out
 
 
+def unpivot_except(df: DataFrame, ids: Sequence[str], name: str, value: str) -> DataFrame:
+    """Unpivot every column not in ``ids``; the ``ids`` (a carried total, say) repeat on each row."""
+    return df.unpivot(list(ids), [c for c in df.columns if c not in ids], name, value)
+
+
 def pivot_unique(
     df: DataFrame,
     ids: Sequence[str],

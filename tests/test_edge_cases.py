@@ -208,3 +208,30 @@ def test_period_calendar_equals_brute_force(spark, step):
             expected.append((e, p, p in ps))
             k += 1
     assert got == sorted(expected)
+
+
+def test_column_selection_helpers(spark):
+    from erario.operators.columns import select_except_positions, select_except_range
+
+    df = spark.createDataFrame([(1, "X", 2, 3, 4, 5)], "entity_id bigint, state string, a int, b int, c int, d int")
+    assert select_except_range(df, "c", "a").columns == ["entity_id", "state", "d"]
+    # Positions count non-key columns: 1 is state, 4 is c.
+    assert select_except_positions(df, ["entity_id"], [1, 4]).columns == ["entity_id", "a", "b", "d"]
+    with pytest.raises(IndexError):
+        select_except_positions(df, ["entity_id"], [6])
+    with pytest.raises(MissingColumnsError):
+        select_except_range(df, "a", "zz")
+
+
+def test_map_and_aggregate_columns(spark):
+    from erario.operators.columns import aggregate_columns, map_columns
+    from erario.operators.reshape import unpivot_except
+
+    df = spark.createDataFrame([(1, 2, None), (1, 4, 6), (2, 1, 1)], "k int, a int, b int")
+    doubled = map_columns(df, ["a", "b"], lambda c: c * 2)
+    assert sorted(tuple(r) for r in doubled.collect()) == [(1, 4, None), (1, 8, 12), (2, 2, 2)]
+    sums = aggregate_columns(df, ["k"], ["a", "b"], F.sum)
+    assert sorted(tuple(r) for r in sums.collect()) == [(1, 6, 6), (2, 1, 1)]
+    long = unpivot_except(df, ["k"], "name", "value")
+    # Nulls are kept: three rows times two columns.
+    assert long.count() == 6 and long.filter(F.col("value").isNull()).count() == 1
