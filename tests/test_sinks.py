@@ -52,3 +52,19 @@ def test_rerun_with_new_loads_upserts(spark, data_dir, scratch):
     expected = panel.current_versions(sheet, ents)
     got = read_current(table)
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected.select(*got.columns)), "upsert")
+
+
+def test_bulletin_publishes_every_section(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    counts = {r.section: r.n_rows for r in jobs.fiscal_bulletin(spark, folder).collect()}
+    expected = {
+        "nominal_revenue": jobs.nominal_revenue, "annual_tax_shares": jobs.annual_tax_shares,
+        "sector_monthly": jobs.sector_monthly, "nominal_index": jobs.nominal_index, "real_index": jobs.real_index,
+        "sector_quarterly": jobs.sector_quarterly, "sector_quarterly_shares": jobs.sector_quarterly_shares,
+        "monthly_change": jobs.monthly_change, "nominal_index_pooled": jobs.nominal_index_pooled,
+        "real_revenue": jobs.real_revenue, "latest_growth": jobs.latest_growth,
+        "real_index_pooled": jobs.real_index_pooled, "annual_index": jobs.annual_index,
+    }
+    assert set(counts) == set(expected)
+    for name, job in expected.items():
+        assert counts[name] == job(spark, folder).count(), name
