@@ -28,17 +28,14 @@ def state_name_check(sheet: DataFrame, entities: DataFrame) -> DataFrame:
     """Map each spelling of a state name to the registry state and count disagreeing rows.
 
     Rows are first counted per spelling, code and entity (map-side combined),
-    so the joins see only distinct combinations.  Spellings match a registry
+    so the joins see only distinct combinations, and the sheet is read once.  Spellings match a registry
     state after trimming, collapsing spaces and ignoring case and accents.
     """
     counted = sheet.groupBy("state", "id_uf", "entity_id").agg(F.count(F.lit(1)).alias("_rows"))
     registry = entities.select("entity_id", F.col("state").alias("_entity_state"))
-    spellings = counted.select("state").distinct()
     canon = entities.select(F.col("state").alias("canonical")).distinct()
-    mapping = spellings.join(canon, fold_name(spellings["state"]) == fold_name(canon["canonical"]), "left").select(
-        "state", "canonical"
-    )
-    rows = counted.join(registry, "entity_id", "left").join(mapping, "state", "left")
+    with_entity = counted.join(registry, "entity_id", "left")
+    rows = with_entity.join(canon, fold_name(with_entity["state"]) == fold_name(canon["canonical"]), "left")
     mismatch = (
         F.col("_entity_state").isNull()
         | F.col("canonical").isNull()
