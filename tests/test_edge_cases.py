@@ -235,3 +235,16 @@ def test_map_and_aggregate_columns(spark):
     long = unpivot_except(df, ["k"], "name", "value")
     # Nulls are kept: three rows times two columns.
     assert long.count() == 6 and long.filter(F.col("value").isNull()).count() == 1
+
+
+def test_one_aggregation_keeps_the_two_step_latest_rows(spark, data_dir):
+    # The odd tables hold repeated rows and differing rows that share a load time.
+    from erario.operators.versions import latest_rows, latest_versions, load_versions
+    from erario.schema import KEY, MEASURES
+    from erario.sources.tables import read_table
+    from tests.compare import assert_same_rows, rows_of_spark
+
+    rows = panel.sheet_rows(read_table(spark, f"{data_dir}/odd", "revenue_sheet"))
+    one = latest_rows(rows, KEY, MEASURES)
+    two = latest_versions(load_versions(rows, KEY, MEASURES), KEY, MEASURES).select(*one.columns)
+    assert_same_rows(rows_of_spark(one), rows_of_spark(two), "latest rows")
