@@ -120,6 +120,11 @@ def revision_history(spark: SparkSession, folder: str) -> DataFrame:
     return panel.revision_history(_sheet(spark, folder), _entities(spark, folder))
 
 
+def revision_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Revisions that moved an entity-month's total by more than 5% of its first load."""
+    return panel.revision_alerts(_sheet(spark, folder), _entities(spark, folder), presets.REVISION_ALERT_FRACTION)
+
+
 def late_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Loads that arrived long after their month closed."""
     return panel.late_loads(_sheet(spark, folder), presets.LATE_AFTER_DAYS)

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.numeric import ratio
 from erario.functions.periods import month_from_parts
 from erario.operators.versions import latest_rows, latest_versions, load_versions, version_summary
 from erario.presets import PANEL_AFTER, SWAP_CORRECTIONS
@@ -135,6 +136,23 @@ def revision_history(sheet: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
+def revision_alerts(sheet: DataFrame, entities: DataFrame, fraction: float) -> DataFrame:
+    """Revisions whose last load moved the total by more than ``fraction`` of the first load's.
+
+    The rows of :func:`revision_history` with ``relative_change = (last -
+    first) / |first|``.  A revision from a zero or null first total, or to a
+    null last one, has no relative change and is reported whenever the two
+    totals differ.  Only aggregates are involved, so the result does not
+    depend on the order loads arrived in and a key with many versions is
+    combined map-side.
+    """
+    history = revision_history(sheet, entities)
+    change = ratio(F.col("total_change"), F.abs(F.col("total_first")))
+    differs = ~F.col("total_last").eqNullSafe(F.col("total_first"))
+    alert = F.coalesce(F.abs(change) > F.lit(fraction), differs)
+    return history.withColumn("relative_change", change).filter(alert)
+
+
 def late_loads(sheet: DataFrame, late_after_days: int) -> DataFrame:
     """Distinct loads that arrived more than ``late_after_days`` after their month closed."""
     sheet = checked_sheet(sheet)

@@ -133,6 +133,13 @@ SELECT entity_id, period, CAST(count(*) AS INTEGER) AS n_versions,
 FROM one GROUP BY entity_id, period HAVING count(*) >= 2
 """
 
+_RELATIVE_REVISION = "CAST(total_change AS DOUBLE) / NULLIF(abs(CAST(total_first AS DOUBLE)), 0)"
+REVISION_ALERTS_SQL = (
+    "WITH h AS (" + REVISION_HISTORY_SQL + ")"
+    + f" SELECT *, {_RELATIVE_REVISION} AS relative_change FROM h"
+    + f" WHERE coalesce(abs({_RELATIVE_REVISION}) > 0.05, total_last IS DISTINCT FROM total_first)"
+)
+
 LATE_LOADS_SQL = f"""
 WITH v AS (
   SELECT entity_id, make_date(yr, mo, 1) AS period, loaded_at,

@@ -36,6 +36,8 @@ REBASE_MONTH = dt.date(2019, 1, 1)
 
 # A load is late when it arrives more than this many days after its month closed.
 LATE_AFTER_DAYS = 90
+# A revision is reported when it moves an entity-month's total by more than this fraction.
+REVISION_ALERT_FRACTION = 0.05
 # Default spacing of report calendars, in months.
 CALENDAR_STEP_MONTHS = 3
 # Default point in time for a restated (as-of) revenue table.

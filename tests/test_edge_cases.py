@@ -248,3 +248,18 @@ def test_one_aggregation_keeps_the_two_step_latest_rows(spark, data_dir):
     one = latest_rows(rows, KEY, MEASURES)
     two = latest_versions(load_versions(rows, KEY, MEASURES), KEY, MEASURES).select(*one.columns)
     assert_same_rows(rows_of_spark(one), rows_of_spark(two), "latest rows")
+
+
+def test_revision_alerts_thresholds(spark):
+    # Made-up loads: each entity-month is loaded twice, totals (first, last) as listed.
+    early, late = dt.datetime(2020, 1, 10), dt.datetime(2020, 6, 10)
+    cases = {1: (100, 115), 2: (100, 105), 3: (0, 5), 4: (100, None), 5: (None, None), 6: (100, 89)}
+    rows = []
+    for mo, (first, last) in cases.items():
+        rows.append(fx.sheet_row("X", 2019, mo, [1] * 9 + [first], loaded_at=early))
+        rows.append(fx.sheet_row("X", 2019, mo, [1] * 9 + [last], loaded_at=late))
+    alerts = panel.revision_alerts(fx.sheet(spark, rows), fx.entities(spark), 0.10)
+    got = {r.period.month: r.relative_change for r in alerts.collect()}
+    assert set(got) == {1, 3, 4, 6}
+    assert got[1] == pytest.approx(0.15) and got[6] == pytest.approx(-0.11)
+    assert got[3] is None and got[4] is None
