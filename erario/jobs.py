@@ -106,7 +106,7 @@ def sheet_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_sheet_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Workbook revenue against the sheet's current values."""
     parsed = workbooks.ingest_workbooks(_files(spark, folder), _lines(spark, folder))
-    return workbook_diff.workbook_sheet_diff(parsed, current_revenue(spark, folder))
+    return workbook_diff.workbook_sheet_diff(parsed, panel.current_rows(_sheet(spark, folder), _entities(spark, folder)))
 
 
 def revenue_as_of(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,6 +68,24 @@ def current_versions(
     )
 
 
+def current_rows(
+    sheet: DataFrame,
+    entities: DataFrame,
+    after: dt.date | None = None,
+    as_of: dt.datetime | None = None,
+) -> DataFrame:
+    """Latest version per known entity-month, without a version count.
+
+    The same rows as :func:`current_versions`, found by one aggregation that
+    combines repeats and older versions map-side; hash-partitioned by
+    ``(entity_id, period)``.
+    """
+    latest = latest_rows(sheet_rows(sheet, after, as_of), KEY, MEASURES)
+    return latest.join(registry(entities), "entity_id", "inner").select(
+        "entity_id", F.col("_registry_state").alias("state"), "period", *MEASURES, "loaded_at"
+    )
+
+
 def correction_match(corrections: Sequence[tuple[str, dt.date]]) -> Column:
     """True on rows named by a ``(state, month)`` correction."""
     cond = F.lit(False)
@@ -99,10 +117,7 @@ def clean_panel(
     Unlike :func:`current_versions` it needs no version count, so the latest
     row is found in one aggregation that combines repeats map-side.
     """
-    latest = latest_rows(sheet_rows(sheet, after), KEY, MEASURES)
-    current = latest.join(registry(entities), "entity_id", "inner").select(
-        "entity_id", F.col("_registry_state").alias("state"), "period", *MEASURES
-    )
+    current = current_rows(sheet, entities, after)
     return apply_swap(current, corrections).select("entity_id", "state", "period", *MEASURES)
 
 

@@ -98,3 +98,22 @@ def test_awkward_files(spark):
     rows = workbooks.ingest_workbooks(files, lines).orderBy("line_no").collect()
     assert [r.line_no for r in rows] == [1, 5]
     assert rows[0].sec_primary == Decimal("10.50") and rows[0].ipva is None and rows[0].icms is None
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_sheet_diff_against_current_table(spark, data_dir, tables):
+    # The diff reads the sheet's current rows without counting versions; it must
+    # equal the diff built on the full current table, and its gaps must be exact.
+    from erario import jobs
+    from erario.plans import panel
+    from erario.plans.workbook_diff import workbook_sheet_diff
+    from pyspark.sql import functions as F
+
+    folder = f"{data_dir}/{tables}"
+    got = jobs.workbook_sheet_diff(spark, folder)
+    parsed = jobs.ingest_workbooks(spark, folder)
+    current = panel.current_versions(read_table(spark, folder, "revenue_sheet"), read_table(spark, folder, "tax_entities"))
+    assert_same_rows(rows_of_spark(got), rows_of_spark(workbook_sheet_diff(parsed, current)), "sheet diff")
+    wrong = got.filter(~(F.col("icms_diff").eqNullSafe(F.col("file_icms") - F.col("sheet_icms")))
+                       | ~(F.col("total_diff").eqNullSafe(F.col("file_total") - F.col("sheet_total"))))
+    assert wrong.count() == 0 and got.count() > 0
