@@ -111,7 +111,7 @@ def workbook_sheet_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The current table as it stood at ``presets.AS_OF``."""
-    cur = panel.current_versions(_sheet(spark, folder), _entities(spark, folder), as_of=presets.AS_OF)
+    cur = panel.current_rows(_sheet(spark, folder), _entities(spark, folder), as_of=presets.AS_OF)
     return cur.select("entity_id", "state", "period", "icms", "ipva", "itcd", "other", "total", "loaded_at")
 
 

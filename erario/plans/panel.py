@@ -127,7 +127,7 @@ def swap_report(
     corrections: Sequence[tuple[str, dt.date]] = SWAP_CORRECTIONS,
 ) -> DataFrame:
     """Entity-months touched by a correction, with IPVA and ITCD before and after."""
-    current = current_versions(sheet, entities).filter(correction_match(corrections))
+    current = current_rows(sheet, entities).filter(correction_match(corrections))
     before = current.withColumns({"ipva_before": F.col("ipva"), "itcd_before": F.col("itcd")})
     return apply_swap(before, corrections).select(
         "entity_id", "period", "ipva_before", "itcd_before",
