@@ -6,10 +6,12 @@ otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import decontaminate, language, simhash
+from erario.llm import bpe, decontaminate, embeddings, html_text, language, licenses, pseudonyms, repeats, simhash, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +45,63 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document and benchmark item that it contains; clean documents have none."""
     found = decontaminate.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "edits", "length")
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every vector; the first of each group is kept."""
+    found = embeddings.near_duplicates(_table(spark, folder, "embeddings"))
+    kept = F.coalesce(F.col("id") == F.col("component"), F.lit(False)).alias("kept")
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), kept)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan_licenses(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def personal_data_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with personal values pseudonymised, and the kinds found in it."""
+    key = spark.conf.get(pseudonyms.KEY_SETTING, "corpus")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymised(docs, key, found_col="kinds")
+
+
+def bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document and digests of its token ids and their decoding.
+
+    The tokenizer file is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    encoded = bpe.encode(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return encoded.select(
+        F.col("id").alias("doc_id"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = html_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+#: Which pages the crawl takes and leaves by address alone.
+URL_RULES = [
+    urls.Rule("allow", "com", "/"),
+    urls.Rule("block", "example.com", "/en/"),
+    urls.Rule("allow", "www.example.com", "/en/"),
+    urls.Rule("block", "net", "/es/"),
+    urls.Rule("block", "net", "/fr/"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take each web page, by rule or by its host's links."""
+    return urls.judge_urls(_table(spark, folder, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that an earlier one already has, and a digest of the rest."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
