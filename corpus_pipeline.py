@@ -6,9 +6,11 @@ columns of ``documents``; the last returns the encoded documents.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.llm import decontaminate, language, simhash
+from erario.llm import bpe, decontaminate, language, pseudonyms, simhash
 from erario.llm.storage import stored
 
 
@@ -29,10 +31,25 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
+def pseudonymise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, with personal data and secrets in their texts replaced by pseudonyms."""
+    return pseudonyms.pseudonymised(docs, spark.conf.get(pseudonyms.KEY_SETTING, "corpus"))
+
+
+def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids of every document and the text they decode to.
+
+    The tokenizer file is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    return bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).withColumnRenamed("id", "doc_id")
+
+
 STAGES = [
     ("language identification", keep_known_languages),
     ("near-duplicate removal", drop_near_duplicates),
     ("benchmark decontamination", drop_benchmark_leaks),
+    ("pseudonyms", pseudonymise),
+    ("encoding", encode),
 ]
 
 
