@@ -7,7 +7,8 @@ standing next to the last token of the prefix before it.  Following these tokens
 from the end of the word gives the ids.
 
 Reads tokenizer files of the word-end kind: text is lower-cased, split by the file's
-pattern, and white space is dropped.
+pattern, and white space is dropped.  Letter case and character classes follow Python's
+Unicode tables, so characters that these don't know yet may be split differently.
 """
 
 from __future__ import annotations
