@@ -23,10 +23,14 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import normalizers
 
 _END = "\n"
 #: Separators that Python strips as white space and the tokenizer's pattern doesn't.
 _CONTROL = regex.compile("[\x1c-\x1f]")
+#: Tokenizers order combining marks by an older Unicode table than Python does.
+_MARK = regex.compile(r"\p{M}")
+_COMPOSED = normalizers.NFC()
 _CACHE_WORDS = 400_000
 
 
@@ -135,7 +139,8 @@ class WordBpe:
                 ids.append(self.specials[part])
                 decoded.append(part)
                 continue
-            part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            part = _COMPOSED.normalize_str(part) if _MARK.search(part) else unicodedata.normalize("NFC", part)
+            part = part.replace("Σ", "σ").lower()
             chunks = part.split() if not _CONTROL.search(part) else regex.split(r"\s+", part)
             known = self.words
             for chunk in chunks:

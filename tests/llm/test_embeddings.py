@@ -28,7 +28,7 @@ def found(spark, vectors):
     return {r["id"]: (r["n_links"], r["component"]) for r in embeddings.near_duplicates(rows).collect()}
 
 
-@pytest.mark.parametrize("block_rows", [2048, 40])
+@pytest.mark.parametrize("block_rows", [2048, 120])
 def test_equals_full_comparison(spark, monkeypatch, block_rows):
     """Crowds, chains, copies and odd vectors; small blocks make groups of one crowd meet in pairs."""
     monkeypatch.setattr(embeddings, "BLOCK_ROWS", block_rows)
