@@ -17,9 +17,9 @@ def _col(c: Column | str) -> Column:
 
 
 def month_from_parts(yr: Column | str, mo: Column | str) -> Column:
-    """First day of month ``mo`` of year ``yr``; null when ``mo`` is outside 1-12."""
+    """First day of month ``mo`` of year ``yr``; null when ``mo`` is outside 1-12 or ``yr`` outside 1-9999."""
     yr, mo = _col(yr), _col(mo)
-    return F.when(mo.between(1, 12), F.make_date(yr, mo, F.lit(1)))
+    return F.when(mo.between(1, 12) & yr.between(1, 9999), F.make_date(yr, mo, F.lit(1)))
 
 
 def month_from_label(label: Column | str) -> Column:
@@ -30,7 +30,7 @@ def month_from_label(label: Column | str) -> Column:
     abbreviation, otherwise the result is null.
     """
     text = F.regexp_replace(F.translate(F.lower(F.trim(_col(label))), "/", " "), " +", " ")
-    pattern = r"^([a-z]{3}) ([0-9]{4})$"
+    pattern = r"^([a-z]{3}) ([0-9]{4})\z"
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES_PT]), F.regexp_extract(text, pattern, 1))
     year_no = F.regexp_extract(text, pattern, 2)
     return F.when(

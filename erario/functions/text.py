@@ -28,7 +28,7 @@ def format_percent(fraction: Column | str, places: int = 2) -> Column:
 def strip_code_prefix(header: Column | str) -> Column:
     """Drop the six-character code of a line header: ``1.1 - PRIMÁRIO`` -> ``PRIMÁRIO``."""
     h = _col(header)
-    return F.substring(h, 7, 1 << 20)
+    return F.substr(h, F.lit(7))
 
 
 def fold_name(c: Column | str) -> Column:

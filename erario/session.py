@@ -53,6 +53,11 @@ def run_tag() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def published_folder(spark: SparkSession, name: str) -> str:
+    """The lasting folder under the work root of the published tables ``name``."""
+    return f"{work_root(spark)}/erario/published/{name}"
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the work root for one run of ``name``."""
     return f"{work_root(spark)}/erario/{name}/{run_tag()}"

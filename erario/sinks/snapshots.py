@@ -9,11 +9,14 @@ a failed write is never seen, and no earlier file is removed by the library
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
 from erario.session import run_tag
 
 MANIFEST = "_snapshots"
@@ -24,21 +27,17 @@ def publish(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str
     spark = df.sparkSession
     tag = run_tag()
     path = f"{folder.rstrip('/')}/snapshot={tag}"
+    if partition_by:
+        df = df.hint("rebalance", *map(F.col, partition_by))
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
-    spark.createDataFrame([(tag,)], "snapshot string").write.mode("append").parquet(
+    spark.createDataFrame([(tag, df.schema.json())], "snapshot string, schema string").write.mode("append").parquet(
         f"{folder.rstrip('/')}/{MANIFEST}"
     )
     return path
 
 
-def latest_snapshot(spark: SparkSession, folder: str) -> str:
-    """Path of the newest published snapshot of the table at ``folder``."""
-    row = spark.read.parquet(f"{folder.rstrip('/')}/{MANIFEST}").agg(F.max("snapshot").alias("s")).first()
-    if row is None or row.s is None:
-        raise FileNotFoundError(f"no published snapshot under {folder}")
-    return f"{folder.rstrip('/')}/snapshot={row.s}"
-
-
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest snapshot of the table at ``folder`` (partition columns included)."""
-    return spark.read.parquet(latest_snapshot(spark, folder))
+    """The newest snapshot of the table at ``folder`` (partition columns included), empty ones too."""
+    manifest = spark.read.parquet(f"{folder.rstrip('/')}/{MANIFEST}")
+    tag, schema = manifest.agg(F.max("snapshot"), F.max_by("schema", "snapshot")).first()
+    return spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(f"{folder.rstrip('/')}/snapshot={tag}")

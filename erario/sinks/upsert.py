@@ -67,8 +67,8 @@ def merge_versions(stored: DataFrame | None, new_versions: DataFrame) -> DataFra
     )
 
 
-def upsert_versions(table: VersionedTable, new_versions: DataFrame, seq: int, buckets: int = 1) -> list[str]:
-    """Apply new versions as update ``seq``; returns the touched cells.
+def upsert_versions(table: VersionedTable, new_versions: DataFrame, seq: int, buckets: int = 1, writer: str = "") -> list[str]:
+    """Apply new versions as update ``seq`` of ``writer``; returns the touched cells.
 
     Replaying an update already recorded changes nothing.  The touched cells
     are collected (at most years x buckets values) so that reading the stored
@@ -80,7 +80,7 @@ def upsert_versions(table: VersionedTable, new_versions: DataFrame, seq: int, bu
         return touched
     stored = table.read(touched)
     merged = merge_versions(stored, new_versions.drop("cell")).withColumn("cell", cell(buckets=buckets))
-    table.write(merged, seq, touched)
+    table.write(merged, seq, touched, writer)
     return touched
 
 

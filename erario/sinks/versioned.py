@@ -2,23 +2,27 @@
 
 A versioned table is a folder of batches: ``batch=<tag>/<part>=<value>/``.
 Each update writes the complete new content of the partitions it touches
-into a new batch folder and then records ``(seq, tag, part value)`` in the
-manifest (``_manifest``).  The current table is, for every partition value,
-the files of the latest recorded batch that wrote it.
-
-Updates are idempotent by sequence number: an update whose ``seq`` is already
-recorded is skipped, so a replayed streaming micro-batch changes nothing.  A
-write that failed before its manifest entry is never read.  Nothing is
+into a new batch folder and then records it in the manifest (``_manifest``)
+under the table's next version.  The current table is, for every partition
+value, the files of the latest version that wrote it.
+
+Updates are idempotent per writer: an update whose ``writer`` and ``seq`` are
+already recorded together is skipped, so a replayed streaming micro-batch
+changes nothing, while another stream that counts from zero again loses
+nothing.  A write that failed before its manifest entry is never read.  Nothing is
 deleted; a single writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
 from erario.session import run_tag
 
 MANIFEST = "_manifest"
@@ -32,8 +36,7 @@ def _missing(exc: Exception) -> bool:
 class VersionedTable:
     """A partitioned table updated by replacing whole partitions.
 
-    ``part`` is a string partition column; its values should be sized so one
-    task can rewrite one partition (e.g. a year and an entity bucket).
+    ``part`` is a string partition column.
     """
 
     def __init__(self, spark: SparkSession, root: str, part: str):
@@ -49,42 +52,46 @@ class VersionedTable:
                 return None
             raise
 
-    def has_seq(self, seq: int) -> bool:
-        manifest = self._manifest()
-        return manifest is not None and manifest.filter(F.col("seq") == seq).limit(1).count() > 0
-
     def read(self, values: Sequence[str] | None = None) -> DataFrame | None:
-        """The current table (or only the partitions in ``values``); None before any update."""
+        """The current table (or only the partitions in ``values``); None if no update wrote any."""
         manifest = self._manifest()
         if manifest is None:
             return None
         if values is not None:
             manifest = manifest.filter(F.col("part_value").isin(list(values)))
-        latest = manifest.groupBy("part_value").agg(F.max_by("tag", "seq").alias("_batch"))
-        data = self.spark.read.parquet(self.root)
+        latest = manifest.groupBy("part_value").agg(F.max_by("tag", "version").alias("_batch"))
+        # Only the folders of updates that still hold current partitions are read.
+        tags = [r["_batch"] for r in latest.select("_batch").distinct().collect()]
+        if not tags:
+            return None
+        schema = manifest.agg(F.max_by("schema", "version")).first()[0]
+        data = self.spark.read.schema(StructType.fromJson(json.loads(schema)).add("batch", "string"))
+        data = data.option("basePath", self.root).parquet(*[f"{self.root}/batch={t}" for t in sorted(tags)])
         if values is not None:
-            data = data.filter(F.col(self.part).cast("string").isin(list(values)))
-        # The manifest's latest entries hold one row per partition value: a bounded side.
-        keep = F.broadcast(latest)
-        current = data.join(
-            keep, (data["batch"] == keep["_batch"]) & (data[self.part].cast("string") == keep["part_value"]), "left_semi"
-        )
+            data = data.filter(F.col(self.part).isin(list(values)))
+        current = data.join(latest, (data["batch"] == latest["_batch"]) & (data[self.part] == latest["part_value"]), "left_semi")
         return current.drop("batch")
 
-    def write(self, df: DataFrame, seq: int, values: Sequence[str]) -> bool:
+    def write(self, df: DataFrame, seq: int, values: Sequence[str], writer: str = "") -> bool:
         """Replace the partitions listed in ``values`` with the rows of ``df``.
 
         ``df`` must carry the full new content of those partitions.  Returns
-        False, writing nothing, when ``seq`` was already recorded.
+        False, writing nothing, when ``writer`` already recorded ``seq``.
         """
-        if self.has_seq(seq):
-            return False
-        tag = f"{seq:012d}-{run_tag()}"
-        # One task per partition value writes one file.
-        clustered = df.repartition(self.part)
+        manifest = self._manifest()
+        version = 0
+        if manifest is not None:
+            same = (F.col("writer") == writer) & (F.col("seq") == seq)
+            last, known = manifest.agg(F.max("version"), F.count(F.when(same, 1))).first()
+            if known:
+                return False
+            version = last + 1
+        tag = f"{version:012d}-{run_tag()}"
+        df = df.select(*[c for c in df.columns if c != self.part], F.col(self.part).cast("string").alias(self.part))
+        # Rows of a partition value go to one task, or to several if they are many.
+        clustered = df.hint("rebalance", F.col(self.part))
         clustered.write.mode("errorifexists").partitionBy(self.part).parquet(f"{self.root}/batch={tag}")
-        entries = [(seq, tag, str(v)) for v in sorted(set(values))]
-        self.spark.createDataFrame(entries, "seq bigint, tag string, part_value string").coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.root}/{MANIFEST}")
+        entries = [(version, writer, seq, tag, str(v), df.schema.json()) for v in sorted(set(values))]
+        columns = "version bigint, writer string, seq bigint, tag string, part_value string, schema string"
+        self.spark.createDataFrame(entries, columns).coalesce(1).write.mode("append").parquet(f"{self.root}/{MANIFEST}")
         return True

@@ -23,7 +23,8 @@ REVENUE_SHEET_NAME = "arrecadacao"
 KEY_HEADERS = {"ESTADO": "state", "ENTIDADE": "entity_id", "ANO": "yr", "MÊS": "mo"}
 
 # An amount: optional sign, digits, optional ',' and decimals; no grouping.
-AMOUNT_PATTERN = r"^[+-]?[0-9]+(,[0-9]+)?$"
+AMOUNT_PATTERN = r"^[+-]?[0-9]+(,[0-9]+)?\z"
+
 
 def header_map(lines: DataFrame) -> dict[str, str]:
     """``column_name -> source_header`` for the ten money columns (at most ten rows reach the driver)."""
@@ -35,6 +36,11 @@ def _field(fields: Column, index: Column) -> Column:
     return F.when(index > 0, F.element_at(fields, index))
 
 
+def _all_lines() -> Column:
+    """The lines of ``content``, empty ones too, without a leading byte-order mark."""
+    return F.split(F.regexp_replace(F.coalesce("content", F.lit("")), "^﻿", ""), "\r?\n")
+
+
 def split_lines(files: DataFrame, headers: dict[str, str]) -> DataFrame:
     """One row per non-empty data line of each revenue sheet, with header positions.
 
@@ -42,13 +48,11 @@ def split_lines(files: DataFrame, headers: dict[str, str]) -> DataFrame:
     ``_pos_<name>`` (1-based position of each mapped header, 0 when absent).
     """
     sheets = files.filter(F.col("sheet") == F.lit(REVENUE_SHEET_NAME))
-    text = F.regexp_replace(F.col("content"), "^﻿", "")
-    lines = F.filter(F.split(text, "\r?\n"), lambda x: x != F.lit(""))
-    per_file = sheets.select("file_id", "snapshot", lines.alias("_lines")).select(
+    per_file = sheets.select("file_id", "snapshot", _all_lines().alias("_lines")).select(
         "file_id",
         "snapshot",
-        F.element_at("_lines", 1).alias("header"),
-        F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))).alias("_data"),
+        F.get("_lines", F.lit(0)).alias("header"),
+        F.filter(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))), lambda x: x != F.lit("")).alias("_data"),
     )
     header_fields = F.split(F.col("header"), ";", -1)
     positions = {f"_pos_{name}": F.array_position(header_fields, F.lit(h)).cast("int") for h, name in KEY_HEADERS.items()}
@@ -67,13 +71,18 @@ def _has_key_headers() -> Column:
     return ok
 
 
+def _amount(cell: Column) -> Column:
+    """The amount in a cell; null for an empty one and for what no money column can hold."""
+    return F.when(cell != F.lit(""), F.translate(cell, ",", ".")).try_cast(MONEY)
+
+
 def _typed(lines: DataFrame) -> DataFrame:
     fields = F.split(F.col("line"), ";", -1)
     raw = {name: _field(fields, F.col(f"_pos_{name}")) for name in [*KEY_HEADERS.values(), *MEASURES]}
     amount_ok = F.lit(True)
     for c in MEASURES:
         cell = raw[c]
-        amount_ok = amount_ok & F.coalesce((cell == F.lit("")) | cell.rlike(AMOUNT_PATTERN), F.lit(True))
+        amount_ok = amount_ok & F.coalesce((cell == F.lit("")) | (cell.rlike(AMOUNT_PATTERN) & _amount(cell).isNotNull()), F.lit(True))
     ints_ok = (
         raw["entity_id"].try_cast("bigint").isNotNull()
         & raw["yr"].try_cast("int").isNotNull()
@@ -84,7 +93,7 @@ def _typed(lines: DataFrame) -> DataFrame:
         .when(~(ints_ok & amount_ok), F.lit("bad_value"))
     )
     amounts = {
-        c: F.when(raw[c] != F.lit(""), F.translate(raw[c], ",", ".")).try_cast(MONEY) for c in MEASURES
+        c: _amount(raw[c]) for c in MEASURES
     }
     return lines.select(
         "file_id",
@@ -117,8 +126,7 @@ def sheet_rejects(files: DataFrame, lines: DataFrame) -> DataFrame:
     split = split_lines(files, headers)
     bad_lines = _typed(split.filter(_has_key_headers())).filter(F.col("reason").isNotNull())
     sheets = files.filter(F.col("sheet") == F.lit(REVENUE_SHEET_NAME))
-    text = F.regexp_replace(F.col("content"), "^﻿", "")
-    first = F.element_at(F.filter(F.split(text, "\r?\n"), lambda x: x != F.lit("")), 1)
+    first = F.get(_all_lines(), F.lit(0))
     header_fields = F.split(first, ";", -1)
     missing = F.lit(False)
     for h in KEY_HEADERS:

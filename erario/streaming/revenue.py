@@ -5,13 +5,15 @@ Each micro-batch (``foreachBatch``) splits valid rows from rejects, collapses
 repeats into load versions and upserts them into the current table; derived
 tables (state-month totals, the per-entity quarterly index) are recomputed
 only for the months or entity buckets the batch touched.  Every write is
-keyed by the micro-batch id and skipped when already recorded, and progress
+keyed by the checkpoint and micro-batch id and skipped when already recorded, and progress
 is checkpointed by the stream, so a stop and restart at any point loses no
 load and counts none twice.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -84,40 +86,42 @@ def days_late() -> Column:
 
 
 def apply_batch(tables: RevenueTables, rows: DataFrame, entities: DataFrame, seq: int,
-                totals: bool = False, index: bool = False, max_days_late: int | None = None) -> None:
-    """Apply one batch of loads to the stored tables (idempotent in ``seq``).
+                totals: bool = False, index: bool = False, max_days_late: int | None = None, writer: str = "") -> None:
+    """Apply one batch of loads to the stored tables (idempotent in ``writer`` and ``seq``).
 
     With ``max_days_late``, valid-month loads that arrived later than that
     after their month closed are set aside in the late table and change
     nothing else.
     """
+    # Rejects and late loads of every batch are partitions of their own.
+    own = f"{hashlib.md5(writer.encode()).hexdigest()[:12]}-{seq}"
     rows = rows.persist()
     try:
         if max_days_late is not None:
             late = F.coalesce(valid_month() & (days_late() > max_days_late), F.lit(False))
-            aside = rows.filter(late).withColumn("days_late", days_late()).withColumn("seq", F.lit(str(seq)))
-            tables.late.write(aside, seq, [str(seq)])
+            aside = rows.filter(late).withColumn("days_late", days_late()).withColumn("seq", F.lit(own))
+            tables.late.write(aside, seq, [own], writer)
             rows = rows.filter(~late)
-        rejects = revenue_rejects(rows, entities).withColumn("seq", F.lit(str(seq)))
-        tables.rejects.write(rejects, seq, [str(seq)])
-        touched = upsert_versions(tables.current, batch_versions(rows, entities), seq, tables.buckets)
+        rejects = revenue_rejects(rows, entities).withColumn("seq", F.lit(own))
+        tables.rejects.write(rejects, seq, [own], writer)
+        touched = upsert_versions(tables.current, batch_versions(rows, entities), seq, tables.buckets, writer)
         if totals and touched:
-            refresh_totals(tables, touched, seq)
+            refresh_totals(tables, touched, seq, writer)
         if index and touched:
-            refresh_index(tables, touched, seq)
+            refresh_index(tables, touched, seq, writer)
     finally:
         rows.unpersist()
 
 
-def refresh_totals(tables: RevenueTables, touched: list[str], seq: int) -> None:
+def refresh_totals(tables: RevenueTables, touched: list[str], seq: int, writer: str = "") -> None:
     """Recompute state-month totals for every year the batch touched."""
     years = sorted({c.split("-")[0] for c in touched})
     stored = tables.current.read(year_cells(years, tables.buckets))
     sums = state_month_totals(read_current_rows(stored)).withColumn("yr", F.date_format("period", "yyyy"))
-    tables.totals.write(sums, seq, years)
+    tables.totals.write(sums, seq, years, writer)
 
 
-def refresh_index(tables: RevenueTables, touched: list[str], seq: int) -> None:
+def refresh_index(tables: RevenueTables, touched: list[str], seq: int, writer: str = "") -> None:
     """Recompute the quarterly index for every entity bucket the batch touched.
 
     An index depends on the whole series (its base is the first quarter), so
@@ -132,7 +136,7 @@ def refresh_index(tables: RevenueTables, touched: list[str], seq: int) -> None:
     stored = stored.filter((cell_year >= F.lit(first_year)) & cell_bucket.isin(buckets))
     panel = apply_swap(read_current_rows(stored), SWAP_CORRECTIONS)
     result = analyses.nominal_index(panel, INDEX_AFTER).withColumn("bucket", bucket_of(buckets=tables.buckets))
-    tables.index.write(result, seq, buckets)
+    tables.index.write(result, seq, buckets, writer)
 
 
 def start_revenue_stream(
@@ -148,7 +152,8 @@ def start_revenue_stream(
     """Start the upsert stream; ``available_now`` processes what has landed, then stops."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(tables, batch, entities, int(batch_id), totals=totals, index=index, max_days_late=max_days_late)
+        apply_batch(tables, batch, entities, int(batch_id), totals=totals, index=index, max_days_late=max_days_late,
+                    writer=checkpoint)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

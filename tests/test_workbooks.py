@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
 
+from erario.functions.periods import month_from_parts
 from erario.schema import MEASURES
 from erario.sources import workbooks
 from erario.sources.tables import read_table
@@ -117,3 +118,20 @@ def test_sheet_diff_against_current_table(spark, data_dir, tables):
     wrong = got.filter(~(F.col("icms_diff").eqNullSafe(F.col("file_icms") - F.col("sheet_icms")))
                        | ~(F.col("total_diff").eqNullSafe(F.col("file_total") - F.col("sheet_total"))))
     assert wrong.count() == 0 and got.count() > 0
+
+
+def test_bad_files_and_values_are_set_aside(spark):
+    """Empty files, a blank first line, amounts no column can hold and impossible years (all made up)."""
+    head = "ESTADO;ENTIDADE;ANO;MÊS;IPVA"
+    contents = [None, "", "\ufeff", f"\n{head}\nX;1;2019;1;5", f"{head}\r\n\r\nX;1;2019;1;{'9' * 30}\r\nX;1;999999999;1;5,5\r\n"]
+    files = spark.createDataFrame(
+        [(i, "f", "arrecadacao", dt.date(2020, 1, 1), c) for i, c in enumerate(contents)],
+        "file_id bigint, file_name string, sheet string, snapshot date, content string",
+    )
+    rows = workbooks.ingest_workbooks(files, fx.lines(spark)).collect()
+    assert [(r.file_id, r.line_no, r.yr, r.ipva) for r in rows] == [(4, 2, 999999999, Decimal("5.50"))]
+    rejects = workbooks.sheet_rejects(files, fx.lines(spark)).collect()
+    assert sorted((r.file_id, r.line_no, r.reason) for r in rejects) == [
+        *[(i, 0, "missing_header") for i in range(4)], (4, 1, "bad_value"),
+    ]
+    assert spark.createDataFrame([(999999999, 1)], "yr int, mo int").select(month_from_parts("yr", "mo")).first()[0] is None
