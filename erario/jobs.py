@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario import presets
 from erario.plans import analyses, bulletin, panel, quality, real, workbook_diff
-from erario.session import work_folder
+from erario.session import published_folder, work_folder
 from erario.sinks.snapshots import publish, read_published
 from erario.sources import prices, revenue, workbooks
 from erario.sources.tables import (
@@ -209,6 +209,18 @@ def sector_monthly(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sector_monthly_pooled(spark: SparkSession, folder: str) -> DataFrame:
+    """Stacked monthly sector ICMS of all entities together."""
+    return analyses.sector_monthly_pooled(
+        _panel(spark, folder, presets.SECTOR_MONTHLY_AFTER), _lines(spark, folder), presets.SECTOR_MONTHLY_AFTER
+    )
+
+
+def sector_share_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly sector shares with percent labels and bar lengths."""
+    return analyses.sector_share_bars(sector_quarterly_shares(spark, folder), _lines(spark, folder))
+
+
 def sector_monthly_shares(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.sector_monthly_shares(_panel(spark, folder), _lines(spark, folder))
 
@@ -237,6 +249,11 @@ def annual_index(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.annual_index(_panel(spark, folder, presets.ANNUAL_INDEX_AFTER), presets.ANNUAL_INDEX_AFTER)
 
 
+def latest_real_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Inflation-adjusted growth of each tax up to its latest priced quarter."""
+    return real.latest_real_growth(real_index(spark, folder))
+
+
 def latest_growth(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.latest_growth(nominal_index(spark, folder))
 
@@ -374,18 +391,18 @@ def real_monthly_change(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_report_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the five core sections under the work folder; one row per section with its count."""
+    """Publish the five core sections in place of the last ones; one row per section with its count."""
     entities = _entities(spark, folder)
-    out = work_folder(spark, "report_tables")
-    clean = bulletin.clean_panel_table(_sheet(spark, folder), entities, f"{out}/_panel")
+    panel_path = f"{work_folder(spark, 'report_tables')}/panel"
+    clean = bulletin.clean_panel_table(_sheet(spark, folder), entities, panel_path)
     sections = bulletin.report_sections(clean, entities, _prices(spark, folder), _lines(spark, folder))
-    return bulletin.write_sections(spark, sections, entities, out)
+    return bulletin.write_sections(spark, sections, entities, published_folder(spark, "report_tables"))
 
 
 def fiscal_bulletin(spark: SparkSession, folder: str) -> DataFrame:
     """The whole bulletin: clean once, publish every section, report the counts."""
     entities = _entities(spark, folder)
-    out = work_folder(spark, "fiscal_bulletin")
-    clean = bulletin.clean_panel_table(_sheet(spark, folder), entities, f"{out}/_panel")
+    panel_path = f"{work_folder(spark, 'fiscal_bulletin')}/panel"
+    clean = bulletin.clean_panel_table(_sheet(spark, folder), entities, panel_path)
     sections = bulletin.bulletin_sections(clean, entities, _prices(spark, folder), _lines(spark, folder))
-    return bulletin.write_sections(spark, sections, entities, out)
+    return bulletin.write_sections(spark, sections, entities, published_folder(spark, "fiscal_bulletin"))

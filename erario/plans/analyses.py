@@ -268,6 +268,40 @@ def sector_monthly(panel: DataFrame, lines: DataFrame, cutoff: dt.date) -> DataF
     )
 
 
+def sector_monthly_pooled(panel: DataFrame, lines: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Monthly primary, secondary and tertiary ICMS of all entities together, with stacked-bar bounds.
+
+    Missing values add nothing and are counted; a sum without any value is null.
+    """
+    stacked, money = SECTOR_COLUMNS[:3], MONEY_SUM.simpleString()
+    sums = after(panel, cutoff).groupBy("period").agg(
+        *[F.sum(c).cast(money).alias(c) for c in [*stacked, "icms"]], *[null_count(c).alias(f"_n_{c}") for c in stacked]
+    )
+    bounds = stack_bounds([F.col(c) for c in stacked])
+    long = unpivot_rows(
+        sums,
+        ["period", "icms"],
+        [
+            {"_line": F.lit(c), "amount": F.col(c), "n_null": F.col(f"_n_{c}"), "stack_low": lo.cast(money), "stack_high": hi.cast(money)}
+            for c, (lo, hi) in zip(stacked, bounds)
+        ],
+    )
+    return long.join(sector_labels(lines), "_line", "inner").select(
+        "period", "sector", "amount", "n_null", "icms", "stack_low", "stack_high"
+    )
+
+
+def sector_share_bars(shares: DataFrame, lines: DataFrame) -> DataFrame:
+    """Quarterly sector shares in long form, with percent labels and bars against a full share."""
+    long = unpivot_measures(shares, ["entity_id", "yr", "qtr"], SECTOR_COLUMNS, "_line", "share")
+    # Adding zero turns a negative zero into a plain one.
+    share = F.col("share") + F.lit(0.0)
+    return long.join(sector_labels(lines), "_line", "inner").select(
+        "entity_id", "yr", "qtr", "sector", "sector_order", "share",
+        format_percent(share).alias("label"), ratio(share, F.lit(1.0)).alias("bar_fixed"),
+    )
+
+
 def sector_monthly_shares(panel: DataFrame, lines: DataFrame) -> DataFrame:
     """Each sector's unrounded share of the month's five-sector ICMS, in long form."""
     five = None

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.numeric import null_count, ratio, strict_sum
 from erario.functions.periods import quarter_of
-from erario.operators.joins import join_dimension
+from erario.functions.text import format_percent
 from erario.operators.reshape import unpivot_measures, unpivot_rows
 from erario.operators.series import previous_change, rebase_to_first
 from erario.plans.analyses import ENTITY, after, months, per_series, sector_labels
@@ -28,13 +28,13 @@ def deflate(panel: DataFrame, deflator: DataFrame, columns: Sequence[str]) -> Da
 
     A month without a deflator, or with a null or zero one, gives null.
     """
-    joined = join_dimension(panel, deflator.select("period", "deflator"), ["period"], "left")
+    joined = panel.join(deflator.select("period", "deflator"), "period", "left")
     return joined.withColumns({c: ratio(F.col(c), F.col("deflator")) for c in columns})
 
 
 def real_revenue(nominal: DataFrame, deflator: DataFrame) -> DataFrame:
     """Each nominal row with its month's deflator and real amount."""
-    joined = join_dimension(nominal, deflator.select("period", "deflator"), ["period"], "left")
+    joined = nominal.join(deflator.select("period", "deflator"), "period", "left")
     return joined.select(
         "entity_id", "period", "tax", "tax_order", "amount", "deflator",
         ratio(F.col("amount"), F.col("deflator")).alias("real_amount"),
@@ -116,3 +116,12 @@ def real_monthly_change(panel: DataFrame, deflator: DataFrame, cutoff: dt.date)
     """Month-on-month change of real total, ICMS, IPVA and ITCD per entity."""
     real = deflate(after(panel, cutoff), deflator, INDEX_TAXES)
     return previous_change(real, ENTITY, "period", INDEX_TAXES).select("entity_id", "period", *INDEX_TAXES)
+
+
+def latest_real_growth(index: DataFrame) -> DataFrame:
+    """Growth of each tax in its latest quarter with an index value over its base, with a percent label."""
+    last = index.filter(F.col("index_value").isNotNull()).groupBy("entity_id", "tax").agg(
+        F.max("quarter").alias("quarter"), F.max_by("index_value", "quarter").alias("index_value")
+    )
+    growth = F.col("index_value") - F.lit(1.0)
+    return last.select("entity_id", "tax", "quarter", growth.alias("growth"), format_percent(growth).alias("label"))
