@@ -9,12 +9,16 @@ write them under the session's work folder (see :mod:`erario.session`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from erario import presets
-from erario.plans import analyses, bulletin, panel, quality, real, workbook_diff
-from erario.session import published_folder, work_folder
+from erario.plans import analyses, bulletin, figures, forecast, panel, quality, real, workbook_diff, workbook_load
+from erario.session import name_key, published_folder, run_tag, work_folder
 from erario.sinks.snapshots import publish, read_published
+from erario.sinks.upsert import current_table, read_current, upsert_versions
 from erario.sources import prices, revenue, workbooks
 from erario.sources.tables import (
     PRICE_INDEX,
@@ -76,8 +80,29 @@ def revenue_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest version per entity-month over all loads."""
-    return panel.current_versions(_sheet(spark, folder), _entities(spark, folder))
+    """Latest version per entity-month over all loads.
+
+    The table is kept under the work folder, one for each data folder; a rerun
+    upserts: newer loads replace rows, older ones change nothing.
+    """
+    sheet, entities = _sheet(spark, folder), _entities(spark, folder)
+    table = current_table(spark, f"{published_folder(spark, 'current_revenue')}/{name_key(folder)}")
+    upsert_versions(table, panel.known_versions(sheet, entities), 0, writer=run_tag())
+    stored = read_current(table)
+    return panel.current_versions(sheet, entities) if stored is None else stored
+
+
+def load_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The current revenue table with newer workbook exports and the months only they have.
+
+    Publishes the merged table and, beside it, the files set aside for lacking a column.
+    """
+    files, lines, entities = _files(spark, folder), _lines(spark, folder), _entities(spark, folder)
+    out = f"{published_folder(spark, 'load_workbooks')}/{name_key(folder)}"
+    publish(workbooks.incomplete_files(files, lines), f"{out}/set_aside")
+    parsed = workbooks.ingest_workbooks(files, lines, complete=True)
+    publish(workbook_load.load_workbooks(parsed, panel.current_rows(_sheet(spark, folder), entities), entities), f"{out}/revenue")
+    return read_published(spark, f"{out}/revenue")
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,6 +165,11 @@ def swap_correction(spark: SparkSession, folder: str) -> DataFrame:
     return panel.swap_report(_sheet(spark, folder), _entities(spark, folder))
 
 
+def swap_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    """State-months whose IPVA and ITCD look exchanged at the source."""
+    return panel.swap_suspects(_sheet(spark, folder), _entities(spark, folder))
+
+
 # --- sums, shares, changes ----------------------------------------------------
 
 
@@ -255,7 +285,12 @@ def latest_real_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.latest_growth(nominal_index(spark, folder))
+    return analyses.latest_growth(_panel(spark, folder, presets.INDEX_AFTER), presets.INDEX_AFTER)
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each entity's ICMS forecast for the next twelve months, and for its last twelve as a test."""
+    return forecast.revenue_forecast(_panel(spark, folder))
 
 
 # --- long tables and text -------------------------------------------------------
@@ -406,3 +441,34 @@ def fiscal_bulletin(spark: SparkSession, folder: str) -> DataFrame:
     clean = bulletin.clean_panel_table(_sheet(spark, folder), entities, panel_path)
     sections = bulletin.bulletin_sections(clean, entities, _prices(spark, folder), _lines(spark, folder))
     return bulletin.write_sections(spark, sections, entities, published_folder(spark, "fiscal_bulletin"))
+
+
+def state_bulletin(spark: SparkSession, folder: str, state: str = presets.BULLETIN_STATE) -> DataFrame:
+    """Every figure of one state's bulletin in long form, each section published as a table.
+
+    Only the loads of the state's registered entities are read into the panel.
+    """
+    entities = _entities(spark, folder).filter(F.col("state") == state)
+    sheet = _sheet(spark, folder).join(entities.select("entity_id"), "entity_id", "left_semi")
+    clean = bulletin.clean_panel_table(sheet, entities, f"{work_folder(spark, 'state_bulletin')}/panel")
+    sections = figures.section_figures(clean, _deflator(spark, folder), _lines(spark, folder))
+    out = f"{published_folder(spark, 'state_bulletin')}/{name_key(f'{folder} {state}')}"
+    for name in figures.STATE_SECTIONS:
+        publish(sections[name], f"{out}/{name}")
+    return figures.stacked({name: read_published(spark, f"{out}/{name}") for name in figures.STATE_SECTIONS})
+
+
+def restated_figures(
+    spark: SparkSession, folder: str, before: dt.datetime = presets.EDITION_BEFORE, after: dt.datetime = presets.EDITION_AFTER
+) -> DataFrame:
+    """Published figures that loads between two editions of the bulletin changed."""
+    sheet, entities = _sheet(spark, folder), _entities(spark, folder)
+    deflator, lines = _deflator(spark, folder), _lines(spark, folder)
+    work = work_folder(spark, "restated_figures")
+
+    def edition(name: str, as_of: dt.datetime) -> DataFrame:
+        clean = bulletin.materialize(panel.clean_panel(sheet, entities, as_of=as_of), f"{work}/{name}")
+        sections = figures.section_figures(clean, deflator, lines, amount="amount")
+        return figures.stacked({name: sections[name] for name in figures.EDITION_SECTIONS})
+
+    return figures.restated(edition("before", before), edition("after", after))

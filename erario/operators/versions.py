@@ -11,22 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def load_versions(rows: DataFrame, key: Sequence[str], values: Sequence[str], version: str = "loaded_at") -> DataFrame:
     """One row per ``(key, version)``.
 
-    Rows of one load are repeats; should they differ, the greatest values
-    (compared column by column, nulls lowest) are kept so the result does not
-    depend on row order.
+    Rows of one load are repeats; should they differ, each column takes its
+    greatest non-null value among them, so the result does not depend on row
+    order.
     """
-    return (
-        rows.groupBy(*key, version)
-        .agg(F.max(F.struct(*values)).alias("_v"))
-        .select(*key, version, *[F.col(f"_v.{c}").alias(c) for c in values])
-    )
+    return rows.groupBy(*key, version).agg(*[F.max(c).alias(c) for c in values])
 
 
 def latest_versions(
@@ -54,16 +50,18 @@ def latest_versions(
 def latest_rows(rows: DataFrame, key: Sequence[str], values: Sequence[str], version: str = "loaded_at") -> DataFrame:
     """One row per key with the latest version's values, in a single aggregation.
 
-    Structs compare field by field, so the maximum of ``(version, values...)``
-    is the latest load and, among differing rows of that load, the greatest
-    values column by column: the same row :func:`load_versions` followed by
+    Structs compare field by field with nulls lowest, so the maximum of
+    ``(version, value)`` is a column's greatest non-null value in the latest
+    load: the same row :func:`load_versions` followed by
     :func:`latest_versions` keeps.  Repeats and older versions of a key are
     combined map-side, so only one row per key and map task is shuffled.
     """
-    latest = F.max(F.struct(version, *values)).alias("_l")
-    return rows.groupBy(*key).agg(latest).select(
-        *key, *[F.col(f"_l.{c}").alias(c) for c in values], F.col(f"_l.{version}").alias(version)
-    )
+    return rows.groupBy(*key).agg(*latest_values(values, version), F.max(version).alias(version))
+
+
+def latest_values(values: Sequence[str], version: str = "loaded_at") -> list[Column]:
+    """Aggregates giving each column's greatest non-null value in the group's latest version."""
+    return [F.max(F.struct(version, c))[c].alias(c) for c in values]
 
 
 def version_summary(versions: DataFrame, key: Sequence[str], value: str, version: str = "loaded_at") -> DataFrame:

@@ -178,22 +178,17 @@ def annual_tax_shares_by_state(panel: DataFrame, cutoff: dt.date) -> DataFrame:
 def entity_share_of_state(panel: DataFrame) -> DataFrame:
     """Each entity's share of its state's monthly ICMS and total.
 
-    The state-month sums are windows over ``(state, period)``: the panel is
-    read and its versions resolved once, and a window partition holds one
-    row per entity of the state in that month, so its size is bounded by
-    the registry, not by the volume of loads.
+    The state-month sums are combined map-side and joined back, so a state
+    holding many entities is never gathered in one task.  Both sides of the
+    join need the same columns of the panel, so Spark reuses its shuffle.
     """
-    w = Window.partitionBy("state", "period")
-
-    def state_sum(c: str) -> Column:
-        # Strict: any null entity value voids the state-month sum.
-        whole = F.count(c).over(w) == F.count(F.lit(1)).over(w)
-        return F.when(whole, F.sum(c).over(w)).cast(MONEY_SUM.simpleString())
-
-    sums = panel.select("entity_id", "state", "period", "icms", "total").withColumns(
-        {"state_icms": state_sum("icms"), "state_total": state_sum("total")}
+    rows = panel.select("entity_id", "state", "period", "icms", "total")
+    money = MONEY_SUM.simpleString()
+    # Strict: any null entity value voids the state-month sum.
+    sums = rows.groupBy("state", "period").agg(
+        strict_sum("icms").cast(money).alias("state_icms"), strict_sum("total").cast(money).alias("state_total")
     )
-    return sums.select(
+    return rows.join(sums, ["state", "period"], "inner").select(
         "entity_id",
         "state",
         "period",
@@ -209,12 +204,17 @@ def entity_share_of_state(panel: DataFrame) -> DataFrame:
 
 def sector_quarterly(panel: DataFrame, lines: DataFrame, cutoff: dt.date) -> DataFrame:
     """Quarterly ICMS by sector per entity, in millions, labelled from the line list."""
+    return sector_quarterly_lines(panel, lines, cutoff).drop("line")
+
+
+def sector_quarterly_lines(panel: DataFrame, lines: DataFrame, cutoff: dt.date) -> DataFrame:
+    """:func:`sector_quarterly` with the sector's column name as ``line``."""
     sums = after(panel, cutoff).groupBy("entity_id", quarter_of("period").alias("quarter")).agg(
         *[(strict_sum(c).cast("double") / 1e6).alias(c) for c in SECTOR_COLUMNS]
     )
     long = unpivot_measures(sums, ["entity_id", "quarter"], SECTOR_COLUMNS, "_line", "amount")
     return long.join(sector_labels(lines), "_line", "inner").select(
-        "entity_id", "quarter", "sector", "sector_order", "amount"
+        "entity_id", "quarter", "sector", "sector_order", "amount", F.col("_line").alias("line")
     )
 
 
@@ -236,6 +236,13 @@ def sector_quarterly_pooled(panel: DataFrame, lines: DataFrame, cutoff: dt.date)
 
 def sector_quarterly_shares(panel: DataFrame, cutoff: dt.date) -> DataFrame:
     """Each sector's share of the five-sector quarterly ICMS, rounded half-even to two places."""
+    return sector_shares_by_quarter(panel, cutoff).select(
+        "entity_id", year_text("quarter").alias("yr"), quarter_tag("quarter").alias("qtr"), *SECTOR_COLUMNS
+    )
+
+
+def sector_shares_by_quarter(panel: DataFrame, cutoff: dt.date) -> DataFrame:
+    """:func:`sector_quarterly_shares` with the quarter as a date."""
     sums = after(panel, cutoff).groupBy("entity_id", quarter_of("period").alias("quarter")).agg(
         *strict_sums(SECTOR_COLUMNS)
     )
@@ -244,14 +251,18 @@ def sector_quarterly_shares(panel: DataFrame, cutoff: dt.date) -> DataFrame:
         five = F.col(c) if five is None else five + F.col(c)
     return sums.select(
         "entity_id",
-        year_text("quarter").alias("yr"),
-        quarter_tag("quarter").alias("qtr"),
+        "quarter",
         *[round_half_even(ratio(F.col(c), five)).alias(c) for c in SECTOR_COLUMNS],
     )
 
 
 def sector_monthly(panel: DataFrame, lines: DataFrame, cutoff: dt.date) -> DataFrame:
     """Primary, secondary and tertiary ICMS per entity-month with stacked-bar bounds."""
+    return sector_monthly_lines(panel, lines, cutoff).drop("line")
+
+
+def sector_monthly_lines(panel: DataFrame, lines: DataFrame, cutoff: dt.date) -> DataFrame:
+    """:func:`sector_monthly` with the sector's column name as ``line``."""
     stacked = SECTOR_COLUMNS[:3]
     rows = after(panel, cutoff)
     bounds = stack_bounds([F.col(c) for c in stacked])
@@ -264,7 +275,7 @@ def sector_monthly(panel: DataFrame, lines: DataFrame, cutoff: dt.date) -> DataF
         ],
     )
     return long.join(sector_labels(lines), "_line", "inner").select(
-        "entity_id", "period", "sector", "amount", "icms", "stack_low", "stack_high"
+        "entity_id", "period", "sector", "amount", "icms", "stack_low", "stack_high", F.col("_line").alias("line")
     )
 
 
@@ -408,13 +419,17 @@ def annual_index(panel: DataFrame, cutoff: dt.date) -> DataFrame:
     return long.select("entity_id", "yr", "tax", "tax_order", "index_value", "base_year", "n_months")
 
 
-def latest_growth(index: DataFrame) -> DataFrame:
-    """Growth of each tax in the entity's latest quarter over its base, with a percent label."""
-    latest = index.withColumn("_last", F.max("quarter").over(Window.partitionBy("entity_id"))).filter(
-        F.col("quarter") == F.col("_last")
-    )
+def latest_growth(panel: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Growth of each tax in the entity's latest quarter over its base, with a percent label.
+
+    The latest quarter is picked while the index is wide, in the partitioning
+    its base was found in.
+    """
+    wide = quarterly_index(panel, ENTITY, cutoff)
+    last = F.max("quarter").over(Window.partitionBy("entity_id"))
+    latest = wide.withColumn("_last", last).filter(F.col("quarter") == F.col("_last"))
     growth = F.col("index_value") - F.lit(1.0)
-    return latest.select(
+    return _index_long(latest, ["entity_id", "quarter"], []).select(
         "entity_id", "quarter", "tax", growth.alias("growth"), format_percent(growth).alias("label")
     )
 

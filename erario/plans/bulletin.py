@@ -51,7 +51,7 @@ def bulletin_sections(
         "monthly_change": lambda: analyses.monthly_change(clean, presets.CHANGE_AFTER),
         "nominal_index_pooled": lambda: analyses.nominal_index_pooled(clean, presets.INDEX_AFTER),
         "real_revenue": lambda: real.real_revenue(analyses.nominal_revenue(clean), deflator),
-        "latest_growth": lambda: analyses.latest_growth(sections["nominal_index"]),
+        "latest_growth": lambda: analyses.latest_growth(clean, presets.INDEX_AFTER),
         "real_index_pooled": lambda: real.real_index_pooled(clean, deflator, presets.INDEX_AFTER),
         "annual_index": lambda: analyses.annual_index(clean, presets.ANNUAL_INDEX_AFTER),
     }

@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.functions.numeric import ratio
+from erario.functions.numeric import ratio, relative_change
 from erario.functions.periods import month_from_parts
 from erario.operators.versions import latest_rows, latest_versions, load_versions, version_summary
 from erario.presets import PANEL_AFTER, SWAP_CORRECTIONS
@@ -68,6 +69,11 @@ def current_versions(
     )
 
 
+def known_versions(sheet: DataFrame, entities: DataFrame) -> DataFrame:
+    """Every version of the known entities' months, with the registry state."""
+    return sheet_versions(sheet).join(registry(entities), "entity_id", "inner").withColumnRenamed("_registry_state", "state")
+
+
 def current_rows(
     sheet: DataFrame,
     entities: DataFrame,
@@ -111,13 +117,16 @@ def clean_panel(
     entities: DataFrame,
     after: dt.date = PANEL_AFTER,
     corrections: Sequence[tuple[str, dt.date]] = SWAP_CORRECTIONS,
+    as_of: dt.datetime | None = None,
 ) -> DataFrame:
     """Current version per entity-month after ``after``, with the source corrections applied.
 
+    With ``as_of`` only loads up to that time count.
+
     Unlike :func:`current_versions` it needs no version count, so the latest
     row is found in one aggregation that combines repeats map-side.
     """
-    current = current_rows(sheet, entities, after)
+    current = current_rows(sheet, entities, after, as_of)
     return apply_swap(current, corrections).select("entity_id", "state", "period", *MEASURES)
 
 
@@ -127,7 +136,8 @@ def swap_report(
     corrections: Sequence[tuple[str, dt.date]] = SWAP_CORRECTIONS,
 ) -> DataFrame:
     """Entity-months touched by a correction, with IPVA and ITCD before and after."""
-    current = current_rows(sheet, entities).filter(correction_match(corrections))
+    years = sorted({month.year for _, month in corrections})
+    current = current_rows(sheet.filter(F.col("yr").isin(years)), entities).filter(correction_match(corrections))
     before = current.withColumns({"ipva_before": F.col("ipva"), "itcd_before": F.col("itcd")})
     return apply_swap(before, corrections).select(
         "entity_id", "period", "ipva_before", "itcd_before",
@@ -135,6 +145,25 @@ def swap_report(
     )
 
 
+def swap_suspects(
+    sheet: DataFrame,
+    entities: DataFrame,
+    after: dt.date = PANEL_AFTER,
+    corrections: Sequence[tuple[str, dt.date]] = SWAP_CORRECTIONS,
+) -> DataFrame:
+    """State-months where most entities report more ITCD than IPVA, as if the two were exchanged.
+
+    ``n_compared`` counts the entities with both values and ``n_exceeding``
+    those whose ITCD is greater; ``is_listed`` marks known corrections.
+    """
+    both = F.col("ipva").isNotNull() & F.col("itcd").isNotNull()
+    counts = current_rows(sheet, entities, after).groupBy("state", "period").agg(
+        F.count_if(both).alias("n_compared"), F.count_if(F.col("itcd") > F.col("ipva")).alias("n_exceeding")
+    )
+    suspects = counts.filter(F.col("n_exceeding") * 2 > F.col("n_compared"))
+    return suspects.withColumn("is_listed", correction_match(corrections))
+
+
 def revision_history(sheet: DataFrame, entities: DataFrame) -> DataFrame:
     """Known entity-months loaded in more than one version."""
     versions = sheet_versions(sheet)
@@ -168,6 +197,22 @@ def revision_alerts(sheet: DataFrame, entities: DataFrame, fraction: float) -> D
     return history.withColumn("relative_change", change).filter(alert)
 
 
+def revision_steps(versions: DataFrame, fraction: Decimal) -> DataFrame:
+    """Versions whose total differs from the version before by more than ``fraction`` of it.
+
+    ``versions`` holds one row per entity-month and load time.  A total that
+    appears or disappears counts too; the comparison is exact in decimals.
+    """
+    before = F.lag("total").over(Window.partitionBy(*KEY).orderBy("loaded_at"))
+    position = F.row_number().over(Window.partitionBy(*KEY).orderBy("loaded_at"))
+    steps = versions.select(*KEY, "loaded_at", before.alias("total_before"), "total", position.alias("_n"))
+    moved = F.abs(F.col("total") - F.col("total_before")) > F.lit(fraction) * F.abs(F.col("total_before"))
+    one_null = F.col("total").isNull() != F.col("total_before").isNull()
+    return steps.filter((F.col("_n") > 1) & F.coalesce(moved, one_null)).select(
+        *KEY, "loaded_at", "total_before", "total", relative_change("total", "total_before").alias("relative_change")
+    )
+
+
 def late_loads(sheet: DataFrame, late_after_days: int) -> DataFrame:
     """Distinct loads that arrived more than ``late_after_days`` after their month closed."""
     sheet = checked_sheet(sheet)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from erario.schema import MEASURES, SECTOR_COLUMNS
 
 _M = ", ".join(MEASURES)
-_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in MEASURES)
+_GREATEST = ", ".join(f"max({c}) AS {c}" for c in MEASURES)
 
 
 def _strict(c: str, cast: str | None = None, alias: str | None = None) -> str:
@@ -29,16 +29,17 @@ def _nulls(cols) -> str:
     return " + ".join(f"(count(*) - count({c}))" for c in cols)
 
 
-# Versions and the current table: latest loaded_at per entity-month; rows of
-# one load that differ are ordered by their values, nulls lowest.
+# Versions and the current table: latest loaded_at per entity-month; where rows
+# of one load differ, each column takes its greatest non-null value.
 CURRENT_CTE = f"""
 sheet_rows AS (
   SELECT entity_id, CASE WHEN mo BETWEEN 1 AND 12 THEN make_date(yr, mo, 1) END AS period,
-         loaded_at, {_M}
+         loaded_at, {_GREATEST}
   FROM revenue_sheet WHERE mo BETWEEN 1 AND 12
+  GROUP BY 1, 2, 3
 ),
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY entity_id, period ORDER BY loaded_at DESC, {_TIE_ORDER}) AS rn
+  SELECT *, row_number() OVER (PARTITION BY entity_id, period ORDER BY loaded_at DESC) AS rn
   FROM sheet_rows
 ),
 n_versions AS (
@@ -118,13 +119,13 @@ REVENUE_AS_OF_SQL = (
     + " SELECT entity_id, state, period, icms, ipva, itcd, other, total, loaded_at FROM current_rows"
 )
 
-REVISION_HISTORY_SQL = f"""
-WITH v AS (
-  SELECT entity_id, make_date(yr, mo, 1) AS period, loaded_at,
-         row_number() OVER (PARTITION BY entity_id, yr, mo, loaded_at ORDER BY {_TIE_ORDER}) AS rn, total
+REVISION_HISTORY_SQL = """
+WITH one AS (
+  SELECT entity_id, make_date(yr, mo, 1) AS period, loaded_at, max(total) AS total
   FROM revenue_sheet
   WHERE mo BETWEEN 1 AND 12 AND entity_id IN (SELECT entity_id FROM tax_entities)
-), one AS (SELECT * FROM v WHERE rn = 1)
+  GROUP BY 1, 2, 3
+)
 SELECT entity_id, period, CAST(count(*) AS INTEGER) AS n_versions,
        min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
        CAST(first(total ORDER BY loaded_at) AS DECIMAL(22,2)) AS total_first,
@@ -140,14 +141,15 @@ REVISION_ALERTS_SQL = (
     + f" WHERE coalesce(abs({_RELATIVE_REVISION}) > 0.05, total_last IS DISTINCT FROM total_first)"
 )
 
-LATE_LOADS_SQL = f"""
+LATE_LOADS_SQL = """
 WITH v AS (
   SELECT entity_id, make_date(yr, mo, 1) AS period, loaded_at,
          CAST(datediff('day', make_date(yr, mo, 1) + INTERVAL 1 MONTH, CAST(loaded_at AS DATE)) AS INTEGER) AS days_late,
-         total, row_number() OVER (PARTITION BY entity_id, yr, mo, loaded_at ORDER BY {_TIE_ORDER}) AS rn
+         max(total) AS total
   FROM revenue_sheet WHERE mo BETWEEN 1 AND 12
+  GROUP BY 1, 2, 3, 4
 )
-SELECT entity_id, period, loaded_at, days_late, total FROM v WHERE rn = 1 AND days_late > 90
+SELECT entity_id, period, loaded_at, days_late, total FROM v WHERE days_late > 90
 """
 
 SWAP_CORRECTION_SQL = (
@@ -158,6 +160,16 @@ FROM current_rows WHERE state = 'Campos Áureos' AND period = DATE '2018-03-01'
 """
 )
 
+SWAP_SUSPECTS_SQL = (
+    _with(CURRENT_CTE)
+    + f"""
+SELECT state, period, count(*) FILTER (ipva IS NOT NULL AND itcd IS NOT NULL) AS n_compared,
+       count(*) FILTER (itcd > ipva) AS n_exceeding, {_SWAP} AS is_listed
+FROM current_rows WHERE period > DATE '1999-12-01' GROUP BY state, period
+HAVING count(*) FILTER (itcd > ipva) > 0.5 * count(*) FILTER (ipva IS NOT NULL AND itcd IS NOT NULL)
+"""
+)
+
 ANNUAL_REVENUE_SQL = (
     _with(PANEL_CTE)
     + f"""

@@ -43,6 +43,12 @@ CALENDAR_STEP_MONTHS = 3
 # Default point in time for a restated (as-of) revenue table.
 AS_OF = dt.datetime(2020, 1, 1)
 
+# Default editions of the bulletin compared for restated figures.
+EDITION_BEFORE = dt.datetime(2021, 4, 6)
+EDITION_AFTER = dt.datetime(2022, 4, 6)
+# Default state of the single-state bulletin.
+BULLETIN_STATE = "Campos Áureos"
+
 # Fixed maximum of the share bars.
 BAR_MAX = 1.0
 # First month of the rebased deflator series.

@@ -9,6 +9,7 @@ temporary folder of its own.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import tempfile
 import uuid
 
@@ -58,6 +59,11 @@ def published_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/erario/published/{name}"
 
 
+def name_key(name: str) -> str:
+    """A short folder name that stands for any text."""
+    return hashlib.sha256(name.encode()).hexdigest()[:16]
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the work root for one run of ``name``."""
     return f"{work_root(spark)}/erario/{name}/{run_tag()}"

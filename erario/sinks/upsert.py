@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.operators.versions import latest_values
 from erario.schema import KEY, MEASURES
 from erario.sinks.versioned import VersionedTable
 
@@ -50,7 +51,7 @@ def merge_versions(stored: DataFrame | None, new_versions: DataFrame) -> DataFra
     """Merge stored current rows with new ``(entity_id, period, loaded_at)`` versions.
 
     ``new_versions`` carries ``state`` and the ten measures.  Among equal
-    load times the greatest values win, as in the batch computation.
+    load times each column's greatest value wins, as in the batch computation.
     """
     fresh = new_versions.select(
         "entity_id", "state", "period", *MEASURES, "loaded_at", F.array("loaded_at").alias("versions")
@@ -58,13 +59,11 @@ def merge_versions(stored: DataFrame | None, new_versions: DataFrame) -> DataFra
     both = fresh if stored is None else stored.select(*STORED).unionByName(fresh)
     merged = both.groupBy(*KEY).agg(
         F.max("state").alias("state"),
-        F.max(F.struct("loaded_at", *MEASURES)).alias("_l"),
+        *latest_values(MEASURES),
+        F.max("loaded_at").alias("loaded_at"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("versions"),
     )
-    return merged.select(
-        "entity_id", "state", "period", *[F.col(f"_l.{c}").alias(c) for c in MEASURES],
-        F.col("_l.loaded_at").alias("loaded_at"), "versions",
-    )
+    return merged.select(*STORED)
 
 
 def upsert_versions(table: VersionedTable, new_versions: DataFrame, seq: int, buckets: int = 1, writer: str = "") -> list[str]:

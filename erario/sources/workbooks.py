@@ -109,9 +109,22 @@ def _typed(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_workbooks(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Typed revenue rows, one per readable data line of every revenue sheet."""
+def incomplete_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Revenue sheets whose header lacks a key or one of the ten measures, with what is missing."""
+    expected = F.array(*[F.lit(h) for h in [*KEY_HEADERS, *header_map(lines).values()]])
+    missing = F.array_except(expected, F.split(F.get(_all_lines(), F.lit(0)), ";", -1))
+    sheets = files.filter(F.col("sheet") == F.lit(REVENUE_SHEET_NAME))
+    return sheets.select("file_id", "file_name", missing.alias("missing")).filter(F.size("missing") > 0)
+
+
+def ingest_workbooks(files: DataFrame, lines: DataFrame, complete: bool = False) -> DataFrame:
+    """Typed revenue rows, one per readable data line of every revenue sheet.
+
+    With ``complete`` only files whose header names all ten measures count.
+    """
     split = split_lines(files, header_map(lines)).filter(_has_key_headers())
+    if complete:
+        split = split.filter(" and ".join(f"_pos_{c} > 0" for c in MEASURES))
     typed = _typed(split).filter(F.col("reason").isNull())
     return typed.select("file_id", "line_no", "snapshot", "state", "entity_id", "yr", "mo", *MEASURES)
 

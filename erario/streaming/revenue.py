@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from erario.functions.numeric import strict_sum
-from erario.operators.versions import load_versions
 from erario.plans import analyses
-from erario.plans.panel import apply_swap
+from erario.plans.panel import apply_swap, known_versions
 from erario.presets import INDEX_AFTER, SWAP_CORRECTIONS
-from erario.schema import KEY, MEASURES, MONEY_SUM, SHEET_DDL
+from erario.schema import MONEY_SUM, SHEET_DDL
 from erario.sinks.upsert import (
     bucket_of,
     current_table,
@@ -33,7 +32,7 @@ from erario.sinks.upsert import (
     year_cells,
 )
 from erario.sinks.versioned import VersionedTable
-from erario.sources.revenue import registry, revenue_rejects, valid_month
+from erario.sources.revenue import revenue_rejects, valid_month
 from erario.functions.periods import month_from_parts
 
 def sheet_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,15 +43,6 @@ def sheet_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.parquet(folder)
 
 
-def batch_versions(rows: DataFrame, entities: DataFrame) -> DataFrame:
-    """Load versions of a batch's valid rows, with the registry state."""
-    valid = rows.filter(valid_month()).select(
-        "entity_id", month_from_parts("yr", "mo").alias("period"), "loaded_at", *MEASURES
-    )
-    versions = load_versions(valid, KEY, MEASURES)
-    return versions.join(registry(entities), "entity_id", "inner").withColumnRenamed("_registry_state", "state")
-
-
 def state_month_totals(current: DataFrame) -> DataFrame:
     """Per state and month: strict sums of ICMS and total over current versions."""
     return current.groupBy("state", "period").agg(
@@ -104,7 +94,7 @@ def apply_batch(tables: RevenueTables, rows: DataFrame, entities: DataFrame, seq
             rows = rows.filter(~late)
         rejects = revenue_rejects(rows, entities).withColumn("seq", F.lit(own))
         tables.rejects.write(rejects, seq, [own], writer)
-        touched = upsert_versions(tables.current, batch_versions(rows, entities), seq, tables.buckets, writer)
+        touched = upsert_versions(tables.current, known_versions(rows, entities), seq, tables.buckets, writer)
         if totals and touched:
             refresh_totals(tables, touched, seq, writer)
         if index and touched:

@@ -9,7 +9,7 @@ from erario.plans import panel
 from erario.sinks.snapshots import publish, read_published
 from erario.sinks.upsert import current_table, read_current, upsert_versions
 from erario.sources.tables import read_table
-from erario.streaming.revenue import batch_versions
+from erario.plans.panel import known_versions
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -46,9 +46,9 @@ def test_rerun_with_new_loads_upserts(spark, data_dir, scratch):
     table = current_table(spark, f"{scratch}/current")
     cutoff = sheet.select(F.expr("percentile_approx(loaded_at, 0.5)").alias("t")).first().t
     older = sheet.filter(F.col("loaded_at") <= F.lit(cutoff))
-    upsert_versions(table, batch_versions(older, ents), 0)
+    upsert_versions(table, known_versions(older, ents), 0)
     # Everything again, older loads included: newer versions replace, older change nothing.
-    upsert_versions(table, batch_versions(sheet, ents), 1)
+    upsert_versions(table, known_versions(sheet, ents), 1)
     expected = panel.current_versions(sheet, ents)
     got = read_current(table)
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected.select(*got.columns)), "upsert")
