@@ -27,11 +27,13 @@ from tokenizers import normalizers
 
 _END = "\n"
 #: Separators that Python strips as white space and the tokenizer's pattern doesn't.
-_CONTROL = regex.compile("[\x1c-\x1f]")
+_CONTROL = "\x1c\x1d\x1e\x1f"
 #: Tokenizers order combining marks by an older Unicode table than Python does.
 _MARK = regex.compile(r"\p{M}")
 _COMPOSED = normalizers.NFC()
-_CACHE_WORDS = 400_000
+#: A Python worker keeps up to twice this many encoded words, none longer than the second number.
+_CACHE_WORDS = 150_000
+_CACHE_CHARS = 64
 
 
 def _byte_letters() -> dict[int, str]:
@@ -41,6 +43,15 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
+def _composed(text: str) -> str:
+    """``text`` in Unicode's composed form, which Latin-1 text always has."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return _COMPOSED.normalize_str(text) if _MARK.search(text) else unicodedata.normalize("NFC", text)
+    return text
+
+
 class WordBpe:
     """Encoder and decoder for the JSON text of one tokenizer file."""
 
@@ -64,6 +75,7 @@ class WordBpe:
         self.letters = _byte_letters()
         self.pairs: dict[tuple[int, int], bool] = {}
         self.words: dict[str, tuple[list[int], str]] = {}
+        self.older: dict[str, tuple[list[int], str]] = {}
         self.automaton = ahocorasick.Automaton()
         whole = self._reachable()
         for token, i in self.ids.items():
@@ -124,10 +136,14 @@ class WordBpe:
         return ids[::-1]
 
     def _chunk(self, chunk: str) -> tuple[list[int], str]:
-        ids = [i for word in self.pattern.findall(chunk) for i in self.encode_word(word)]
-        if len(self.words) >= _CACHE_WORDS:
-            self.words.clear()
-        found = self.words[chunk] = (ids, self.decode(ids))
+        found = self.older.get(chunk)
+        if not found:
+            ids = [i for word in self.pattern.findall(chunk) for i in self.encode_word(word)]
+            found = (ids, self.decode(ids))
+        if len(chunk) <= _CACHE_CHARS:
+            if len(self.words) >= _CACHE_WORDS:
+                self.older, self.words = self.words, {}
+            self.words[chunk] = found
         return found
 
     def encode(self, text: str) -> tuple[list[int], str]:
@@ -139,12 +155,11 @@ class WordBpe:
                 ids.append(self.specials[part])
                 decoded.append(part)
                 continue
-            part = _COMPOSED.normalize_str(part) if _MARK.search(part) else unicodedata.normalize("NFC", part)
+            part = _composed(part)
             part = part.replace("Σ", "σ").lower()
-            chunks = part.split() if not _CONTROL.search(part) else regex.split(r"\s+", part)
-            known = self.words
+            chunks = part.split() if not any(c in part for c in _CONTROL) else regex.split(r"\s+", part)
             for chunk in chunks:
-                found = known.get(chunk) or self._chunk(chunk)
+                found = self.words.get(chunk) or self._chunk(chunk)
                 ids += found[0]
                 if found[0]:
                     decoded.append(found[1])
