@@ -1,10 +1,11 @@
 """Pseudonyms for personal data and secrets that keep each value's format.
 
-E-mail addresses, phone, card and account numbers, social security numbers, IP addresses,
+E-mail addresses, phone and card numbers, social security numbers, IP addresses,
 dates and credentials are found in whole texts and permuted within their own format by a
 keyed Feistel network: digits stay digits, valid card numbers, dates and addresses stay
 valid, and equal values get equal pseudonyms in every document, so records stay linked.
-Different values of one format never share a pseudonym.
+Different values of one format never share a pseudonym.  Long numbers with a wrong check
+digit are no card numbers and stay as they are.
 
 Everything is a Spark SQL expression.
 """
@@ -19,15 +20,20 @@ ROUNDS = 8
 KEY_SETTING = "spark.erario.pseudonymKey"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_EMAIL = r"[\p{L}\p{N}._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
+_HEX = r"(?=[A-Fa-f]{0,63}\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])"
+#: Four digits in a row of such groups, unless a date, address or key starts with them.
+_GROUP = rf"(?!(?:19|20)\d\d-[01]\d-[0-3]\d(?!\d)|{_EMAIL}|{_HEX})\d{{4}}(?!\d)"
 #: What each kind of value looks like.  The first kind that fits a match names it.
 KINDS = {
-    "email": r"[\p{L}\p{N}._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
+    "email": _EMAIL,
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}(?![\d.]*\d)",
     "date": r"(?:19|20)\d\d-[01]\d-[0-3]\d(?!\d)|[0-3]\d[./][01]\d[./](?:19|20)\d\d(?!\d)",
     "ssn": r"\d{3}-\d{2}-\d{4}(?!\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|\d{3}[.-]\d{3}[.-]\d{4}(?!\d)",
-    "card": r"\d{13,19}(?![\p{L}\p{N}])|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?!\d)",
-    "key": r"AKIA[A-Z0-9]{16}(?![\p{L}\p{N}])|(?=[A-Fa-f]{0,63}\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])",
+    # A row of more than four groups may hold cards anywhere; see _cut.
+    "card": rf"\d{{13,19}}(?![\p{{L}}\p{{N}}])|\d{{4}}(?:(?: {_GROUP}){{3,}}+|(?:-{_GROUP}){{3,}}+)",
+    "key": rf"AKIA[A-Z0-9]{{16}}(?![\p{{L}}\p{{N}}])|{_HEX}",
     "secret": r"(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?(?=[A-Za-z_-]{0,63}\d)[A-Za-z0-9_-]{8,64}",
 }
 #: A value starts where no letter or digit precedes it.
@@ -99,10 +105,26 @@ def _within(value: str, kept: str, alphabet: str, key: str) -> str:
     return _bound(body, "p", _in_place(value, kept, "p"))
 
 
+def _valid_card(value: str) -> str:
+    return _bound(f"regexp_replace({value}, '[ -]', '')", "d", f"{_checksum('d')} = 0")
+
+
+def _cut(m: str) -> str:
+    """A match in pieces: in a row of groups of four digits, each valid card number is one piece."""
+    piece = "substr({m}, 5 * g + 1, {n})"
+    four, one = piece.format(m=m, n=19), piece.format(m=m, n=5)
+    # Groups before s.next belong to the card found last.
+    return f"""if({m} rlike '^[0-9]{{4}}([ -][0-9]{{4}}){{3}}', aggregate(sequence(0, length({m}) div 5),
+        named_struct('out', cast(array() as array<string>), 'next', 0L), (s, g) -> case when g < s.next then s
+            when length({four}) = 19 and {_valid_card(four)}
+            then named_struct('out', concat(s.out, array({four}, substr({m}, 5 * g + 20, 1))), 'next', g + 4)
+            else named_struct('out', concat(s.out, array({one})), 'next', g + 1) end, s -> s.out), array({m}))"""
+
+
 def _card(m: str, key: str) -> str:
     payload = permuted("substr(d, 1, length(d) - 1)", _text(_DIGITS), key)
-    # The last digit keeps the checksum's remainder, so valid numbers stay valid.
-    last = f"(int({_checksum('d')}) - int({_checksum('concat(q, 0)')}) + 10) % 10"
+    # The last digit makes the checksum 0 again.
+    last = f"(10 - int({_checksum('concat(q, 0)')})) % 10"
     digits = _bound(payload, "q", f"concat(q, {last})")
     return _bound(_bound(f"regexp_replace({m}, '[^0-9]', '')", "d", digits), "p", _in_place(m, "[0-9]", "p"))
 
@@ -130,7 +152,9 @@ def _token(m: str, key: str) -> str:
 
 
 def _kind(m: str) -> str:
-    cases = " ".join(f"when {m} rlike {_text('^(?:' + p + ')$')} then '{k}'" for k, p in KINDS.items())
+    """The kind of a piece; null for a number that only looks like a card's."""
+    valid = {"card": f" and {_valid_card(m)}"}
+    cases = " ".join(f"when {m} rlike {_text('^(?:' + p + ')$')}{valid.get(k, '')} then '{k}'" for k, p in KINDS.items())
     return f"case {cases} end"
 
 
@@ -163,10 +187,10 @@ def pseudonymised(docs: DataFrame, key: str, text_col: str = "text", found_col:
     while any(c.lower().startswith(name) for c in columns):
         name += "_"
     matches, kinds = f"{name}m", f"{name}k"
-    out = docs.withColumn(matches, F.expr(f"regexp_extract_all({text}, {pattern}, 0)"))
-    out = out.withColumn(kinds, F.expr(f"transform({matches}, m -> {_kind('m')})"))
-    replaced = f"zip_with({matches}, {kinds}, (m, k) -> {_pseudonym('m', 'k', key_sql)})"
+    out = docs.withColumn(matches, F.expr(f"transform(regexp_extract_all({text}, {pattern}, 0), m -> {_cut('m')})"))
+    out = out.withColumn(kinds, F.expr(f"transform({matches}, ms -> transform(ms, m -> {_kind('m')}))"))
+    replaced = f"zip_with({matches}, {kinds}, (ms, ks) -> array_join(zip_with(ms, ks, (m, k) -> {_pseudonym('m', 'k', key_sql)}), ''))"
     joined = f"array_join(flatten(zip_with(split({text}, {pattern}, -1), {replaced}, (s, m) -> array(s, coalesce(m, '')))), '')"
     new_text = F.expr(f"if(size({matches}) > 0, {joined}, {text})").alias(text_col)
     kept = [new_text if c == text_col else F.col(f"`{c}`") for c in columns]
-    return out.select(*kept, *([F.col(kinds).alias(found_col)] if found_col else []))
+    return out.select(*kept, *([F.array_compact(F.flatten(kinds)).alias(found_col)] if found_col else []))
