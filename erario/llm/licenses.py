@@ -4,7 +4,8 @@ Every pair of neighbouring words of every text is hashed and joined with the wor
 the license templates.  A match votes for the diagonal "text position minus template
 position".  A phrase that stands in the text unchanged gets all its votes on one diagonal;
 inserted or missing words shift the rest to a neighbouring one, so neighbouring diagonals
-are merged before a span is accepted.
+are merged to spans.  A span in which enough different word pairs of a notice occur is
+accepted only if they also stand there in the notice's order.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Longer notices, found with small changes too.
+#: Longer notices, up to 64 words, found with small changes too.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
@@ -51,6 +53,33 @@ def _word_pairs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray,
         yield first, words.counts, row, at - words.begin[row], pairs.view(np.int64)
 
 
+def _in_order(diagonals: np.ndarray, places: np.ndarray) -> int:
+    """Most word pairs of a notice that follow each other in text and notice alike.
+
+    ``places`` holds one bit per word pair found on each diagonal.  Neighbouring pairs are
+    shifted by ``SHIFT`` words at most.
+    """
+    count = int(np.ptp(diagonals)) + 1
+    own = slice(SHIFT, SHIFT + count)
+    hits = np.zeros(count, np.int64)
+    hits[diagonals - diagonals.min()] = places
+    size = max(int(places.max()).bit_length(), 64 * int(places.min() < 0))
+    # Row p: the longest chain that ends on each diagonal before place p.
+    longest = np.zeros((size + 1, count + 2 * SHIFT), np.uint8)
+    for place in range(size):
+        before = np.zeros(count, np.uint8)
+        for shift in range(-SHIFT, SHIFT + 1):
+            # The pair before stands earlier in the notice and in the text.
+            row = longest[max(0, min(place, place - shift))]
+            np.maximum(before, row[SHIFT + shift : SHIFT + shift + count], out=before)
+        longest[place + 1, own] = np.maximum(longest[place, own], np.where(hits >> place & 1, before + 1, 0))
+    return int(longest[-1].max())
+
+
+def _pairs_in_order(diagonals: pd.Series, places: pd.Series) -> pd.Series:
+    return pd.Series([None if d is None else _in_order(d, p) for d, p in zip(diagonals, places)], dtype="Int32")
+
+
 def template_pairs(spark: SparkSession) -> DataFrame:
     """``(hash, template, place)`` for every word pair of the templates: a few hundred rows."""
     texts = [*PHRASES, *NOTICES]
@@ -91,7 +120,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     hits = rows.mapInArrow(pairs, "id long, at int, hash long").join(F.broadcast(templates), "hash")
 
     votes = hits.groupBy("id", "template", (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.countDistinct("place").alias("votes"), F.min("place").alias("low"), F.max("place").alias("high")
+        F.expr("bit_or(shiftleft(1L, place))").alias("places")
     )
     texts = [*PHRASES, *NOTICES]
     labels = [*PHRASES.values(), *NOTICES.values()]
@@ -105,8 +134,18 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         votes.withColumn("starts", starts)
         .withColumn("span", F.sum("starts").over(order))
         .groupBy("id", "template", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("diagonal"))
-        .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.get(needed, F.col("template"))))
+        .agg(
+            F.bit_count(F.bit_or("places")).alias("votes"),
+            F.min("diagonal").alias("diagonal"),
+            F.collect_list("diagonal").alias("diagonals"),
+            F.collect_list("places").alias("places"),
+        )
+        .withColumn("share", F.col("votes") / F.get(needed, F.col("template")))
+    )
+    candidate = notice & (F.col("share") >= LEAST_SHARE)
+    aligned = F.pandas_udf(_pairs_in_order, "int")(F.when(candidate, F.col("diagonals")), F.when(candidate, F.col("places")))
+    spans = spans.withColumn("aligned", aligned).withColumn(
+        "share", F.when(candidate, F.col("aligned") / F.get(needed, F.col("template"))).otherwise(F.col("share"))
     )
     base = F.col("template").between(0, len(PHRASES) - 1) & (F.col("share") == 1)
     found = base | (notice & (F.col("share") >= LEAST_SHARE))

@@ -40,5 +40,15 @@ def test_changed_notices_are_found(spark):
     assert got == {1: ("mit", 0), 2: ("", 0)}
 
 
+def test_scattered_words_of_a_notice_are_no_notice(spark):
+    names = "Eclipse, Common, IBM, Lucent, Sun, Nokia, Sybase".split(", ")
+    others = "subject to the terms of the " + ", ".join(f"{n} Public License" for n in names)
+    swapped = "of the mozilla public license subject to the terms of"
+    mozilla = f"{others}. Subject to the terms of the Mozilla Public License"
+    texts = {1: others, 2: swapped, 3: mozilla}
+    got = {r["id"]: (r["labels"], r["score"]) for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    assert got == {1: ("", 0.0), 2: ("", 0.0), 3: ("mpl", 1.0)}
+
+
 def test_no_rows(spark):
     assert licenses.scan_licenses(documents(spark, {})).count() == 0
