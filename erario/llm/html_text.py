@@ -42,6 +42,12 @@ _SIDE_NAMES = frozenset(
     popup promo promoted related replies responses search share sharing sidebar signup social sponsor sponsored subscribe
     toolbar widget""".split()
 )
+#: Words that a side part's name may have besides those above, as in "site-footer"; names
+#: like "with-sidebar" tell something else about their element.
+_PLAIN_NAMES = frozenset(
+    """area bar block body box buttons container content inner items links list main post posts primary secondary section
+    site top bottom wrap wrapper""".split()
+)
 
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "side_part", "article"]
 
@@ -99,12 +105,36 @@ def _is_text(features: tuple, tree: tuple | int) -> bool:
     return bool(tree)
 
 
+def _names_side_part(attributes: str) -> bool:
+    """Whether a whole class name, id or role says that the element is a side part."""
+    for found in _NAMES.findall(attributes):
+        for name in "".join(found).lower().split():
+            words = {w for w in re.split(r"[^a-z0-9]+", name) if w and not w.isdigit()}
+            if words & _SIDE_NAMES and words <= _SIDE_NAMES | _PLAIN_NAMES:
+                return True
+    return False
+
+
+def _placed(found: list[tuple[str, int, int, bool, bool, int]]) -> list[tuple[str, int, int, bool, bool]]:
+    """Blocks whose last figure, the named side parts around them, is settled into ``side``.
+
+    A name doesn't make a side part of what wraps the page's article: if every article is
+    in such parts and the outermost ones hold more words than the rest, they are the text.
+    """
+    articles = [(marks, n) for _, n, _, side, article, marks in found if article and not side]
+    around = min((marks for marks, _ in articles), default=0)
+    rest = sum(n for _, n, _, side, article, marks in found if not (side or article or marks))
+    if sum(n for marks, n in articles if marks == around) <= rest:
+        around = 0
+    return [(*block, side or marks > around * article, article) for *block, side, article, marks in found]
+
+
 def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """``(text, words, words in links, in a side part, in an article)`` of each non-empty block."""
-    out: list[tuple[str, int, int, bool, bool]] = []
+    out: list[tuple[str, int, int, bool, bool, int]] = []
     parts: list[str] = []
     linked: list[str] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    stack: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
     in_link = False
 
     def close() -> None:
@@ -136,12 +166,12 @@ def blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
                 if at:
                     del stack[at:]
                 continue
-            _, side, article = stack[-1]
-            names = {n for m in _NAMES.findall(token["attributes"]) for n in re.split(r"[^a-z0-9]+", "".join(m).lower())}
-            side = side or tag in _SIDE_TAGS or (tag == "header" and not article) or not _SIDE_NAMES.isdisjoint(names)
-            stack.append((tag, side, article or tag in ("article", "main")))
+            _, side, article, marks = stack[-1]
+            named = tag != "main" and _names_side_part(token["attributes"])
+            side = side or tag in _SIDE_TAGS or (tag == "header" and not article) or (tag == "article" and named)
+            stack.append((tag, side, article or tag in ("article", "main"), marks + named))
     close()
-    return out
+    return _placed(out)
 
 
 def main_text(page: str) -> str:

@@ -11,6 +11,17 @@ def test_article_without_its_surroundings():
     assert html_text.main_text(page) == f"Harbour & rain\n\n{PARAGRAPH}\n\nShort <one>."
 
 
+def test_names_of_wrappers_leave_the_article():
+    comments = f'<div id="comments" class="comments-area"><article class="reply">{PARAGRAPH}</article></div>'
+    footer = f'<div class="site-footer"><p>{PARAGRAPH}</p></div>'
+    for wrapper in ("layout with-sidebar", "sidebar", "widget"):
+        for article in ('article class="post no-comments"', "article", "main"):
+            inner = f"<{article}><p>{PARAGRAPH}</p><p>Short.</p></{article.split()[0]}>{comments}{footer}"
+            assert html_text.main_text(f'<div class="{wrapper}">{inner}</div>') == f"{PARAGRAPH}\n\nShort."
+    teaser = '<div class="related"><article>Rain again.</article></div>'
+    assert html_text.main_text(f"<div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div>{teaser}") == f"{PARAGRAPH}\n\n{PARAGRAPH}"
+
+
 def test_page_without_article_tag():
     links = "".join(f"<li><a href=/{i}>Page {i}</a></li>" for i in range(5))
     assert html_text.main_text(f"<ul>{links}</ul><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p>") == f"{PARAGRAPH}\n\n{PARAGRAPH}"
