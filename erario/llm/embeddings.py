@@ -1,7 +1,7 @@
 """Near-duplicate vectors by cosine, found in robust-pruned flat graphs.
 
 Vectors join the clusters of their nearest centres, several each, so close vectors meet in
-one.  Large clusters are compared in pairs of blocks, which keeps every group small however
+one.  How many each must join is measured by comparing a sample with all vectors.  Large clusters are compared in pairs of blocks, which keeps every group small however
 many vectors crowd in one place.  Within a group, graphs are built on overlapping shards and
 their adjacency lists united.  A greedy search from the shards' medoids walks to each
 vector's neighbourhood and then expands over everything in range.  The search is audited
@@ -26,8 +26,11 @@ LEAST_COSINE = 0.95
 #: Vectors per cluster aimed at, and the greatest number of centres (fitted on twice as many vectors).
 CLUSTER_ROWS = 1000
 MOST_CENTRES = 1 << 16
-#: Clusters that each vector joins.
+#: Clusters that each vector joins at least; more if links between clusters would be lost.
 OVERLAP = 3
+#: Vectors compared with all others to measure that, and the share of their links that must lie within clusters.
+AUDITED = 2048
+LEAST_RECALL = 0.99
 #: Rows of a block; a group is one block or two.
 BLOCK_ROWS = 2048
 _BATCH = 256
@@ -77,6 +80,70 @@ def _spread_centres(sample: np.ndarray, most: int) -> np.ndarray:
     return centres[:n]
 
 
+def _nearest(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` nearest centres of each vector, nearest first."""
+    out = []
+    for part in np.split(vectors, range(_BATCH, len(vectors), _BATCH)):
+        cosines = part.astype(np.float32) @ centres.T
+        near = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
+        out.append(np.take_along_axis(near, np.argsort(-np.take_along_axis(cosines, near, 1), axis=1), 1))
+    return np.concatenate(out)
+
+
+def _meeting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many of its nearest clusters each of two vectors must join for them to meet; one more than given if they don't."""
+    depth = a.shape[1]
+    out = np.full(len(a), depth + 1)
+    for i in range(depth):
+        for j in range(depth):
+            np.minimum(out, max(i, j) + 1, out=out, where=a[:, i] == b[:, j])
+    return out
+
+
+def _overlap(classes: DataFrame, centres: np.ndarray, least: float) -> int:
+    """How many clusters each vector must join so that linked vectors meet in one.
+
+    Real links may be rare, so every vector of the sample is also compared with a made-up
+    one at a cosine of ``least``.
+    """
+    if len(centres) <= OVERLAP:
+        return len(centres)
+    sample = classes.select("digest", "vector").orderBy(F.desc("digest")).limit(AUDITED).toPandas()["vector"]
+    queries = _matrix(pa.array(sample))
+    away = np.random.default_rng(0).normal(size=queries.shape)
+    away -= (away * queries).sum(axis=1, keepdims=True) * queries
+    made_up = least * queries + np.sqrt(1 - least**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    depth = OVERLAP
+    while True:
+        depth = min(2 * depth, len(centres))
+        own = _nearest(queries, centres, depth)
+        apart = _meeting(own, _nearest(made_up, centres, depth))
+
+        def links(batches: Iterator[pa.RecordBatch], own: np.ndarray = own, depth: int = depth) -> Iterator[pa.RecordBatch]:
+            compared = queries.astype(np.float32).T
+            for batch in batches:
+                for first in range(0, len(batch), _BATCH):
+                    x = _matrix(batch.column(0).slice(first, _BATCH))
+                    row, query = np.nonzero(x.astype(np.float32) @ compared >= least)
+                    if len(row):
+                        keys = query * (depth + 2) + _meeting(_nearest(x, centres, depth)[row], own[query])
+                        keys, n = np.unique(keys, return_counts=True)
+                        yield pa.RecordBatch.from_arrays([pa.array(keys // (depth + 2)), pa.array(keys % (depth + 2)), pa.array(n)], ["query", "joined", "n"])
+
+        found = classes.select("vector").mapInArrow(links, "query long, joined long, n long")
+        found = found.groupBy("query", "joined").agg(F.sum("n").alias("n")).toPandas()
+        counts = np.zeros((len(queries), depth + 2))
+        counts[found["query"], found["joined"]] = found["n"]
+        # Every vector of the sample has met itself, too.
+        counts[:, 1] -= 1
+        counts = counts[counts.sum(axis=1) > 0]
+        # Each vector counts the same, so crowds don't hide what others lose.
+        recall = (counts.cumsum(axis=1) / counts.sum(axis=1, keepdims=True)).mean(axis=0) if len(counts) else np.ones(depth + 2)
+        for joined in range(OVERLAP, depth + 1):
+            if min(recall[joined], (apart <= joined).mean()) >= LEAST_RECALL or joined == len(centres):
+                return joined
+
+
 def _pruned(sims: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Edges from each row to its candidates, nearest first, without those that an earlier one leads to."""
     own = np.take_along_axis(sims, candidates, 1)
@@ -214,13 +281,13 @@ def near_duplicates(
     if sample.empty:
         return units.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     centres = _spread_centres(_matrix(pa.array(sample)), most)
+    overlap = _overlap(classes, centres, least)
 
     def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), _BATCH):
                 part = batch.slice(first, _BATCH)
-                cosines = _matrix(part.column("vector")).astype(np.float32) @ centres.T
-                nearest = np.argpartition(-cosines, min(OVERLAP, len(centres)) - 1, axis=1)[:, :OVERLAP]
+                nearest = _nearest(_matrix(part.column("vector")), centres, overlap)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(nearest), pa.list_(pa.int64()))], [*part.schema.names, "clusters"])
 
     members = classes.mapInArrow(assigned, "digest string, first long, copies long, vector binary, clusters array<long>")

@@ -44,6 +44,19 @@ def test_equals_full_comparison(spark, monkeypatch, block_rows):
     assert found(spark, vectors) == brute_force(vectors)
 
 
+def test_links_between_many_clusters_are_found(spark, monkeypatch):
+    """Pairs close to the limit often have different nearest centres."""
+    monkeypatch.setattr(embeddings, "CLUSTER_ROWS", 40)
+    monkeypatch.setattr(embeddings, "OVERLAP", 1)
+    draw = np.random.default_rng(3)
+    x, away = draw.normal(size=(2, 1000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away -= (away * x).sum(axis=1, keepdims=True) * x
+    pairs = 0.951 * x + np.sqrt(1 - 0.951**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    got = found(spark, [list(map(float, v)) for v in np.concatenate([x, pairs])])
+    assert sum(n for n, _ in got.values()) >= 0.98 * 2000
+
+
 def test_no_rows_and_no_usable_rows(spark):
     assert found(spark, []) == {}
     assert found(spark, [None, [0.0]]) == {0: (0, 0), 1: (0, 1)}
