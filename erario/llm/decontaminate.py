@@ -91,7 +91,8 @@ class Probes:
         """``(row, probe, diagonal)`` of bands sharing enough q-grams; row r is ``text[begin[r]:begin[r + 1]]``.
 
         Looks at the text's q-grams in steps of ``STEP`` bytes.  An edit spoils at most
-        ``Q / STEP`` of these, which lowers the lemma's bound in proportion.
+        ``Q / STEP`` of these, which lowers the lemma's bound in proportion, and if all
+        edits are deletions, the passage is shorter by as many characters.
         """
         fours = text[: len(text) // STEP * STEP].view("<u4")
         grams = np.flatnonzero(self.table[_slot(fours[:-1], fours[1:])])
@@ -107,7 +108,7 @@ class Probes:
         probe, diagonal = self.probe[entry], hit - self.offset[entry]
         lengths = np.array([len(t) for t in self.texts], np.int64)
         budget = (lengths * EDIT_RATE).astype(np.int64)
-        needed = np.maximum(1, (lengths - Q + 1) // STEP - Q // STEP * budget)
+        needed = np.maximum(1, (lengths - budget - Q + 1) // STEP - Q // STEP * budget)
         half = budget[probe] + 1
         band = (diagonal + (1 << 32)) // half
         # Bands two halves wide, one half apart: any run of half diagonals lies within one.

@@ -51,6 +51,19 @@ def test_exact_and_edited_passages_are_found(spark, benchmark):
     assert found == [(1, 1), (2, 1), (3, 1), (4, 2), (9, 1), (9, 2), (10, 1)]
 
 
+def test_passages_with_all_deletions_allowed_are_found(spark):
+    draw = random.Random(5)
+    item = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=decontaminate.PROBE_CHARS))
+    budget = decontaminate.edit_budget(len(item))
+    texts = {}
+    for i in range(80):
+        gone = {(k + 1) * len(item) // (budget + 1) + i // 4 % 5 - 2 for k in range(budget)}
+        texts[i] = "0" * (20 + i % 4) + "".join(c for k, c in enumerate(item) if k not in gone) + "0" * 20
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r["id"]: r["edits"] for r in decontaminate.contaminated(documents(spark, texts), items).collect()}
+    assert found == {i: budget for i in texts}
+
+
 def test_alignment_equals_edit_distance():
     draw = random.Random(3)
     probe = "".join(draw.choices("abcde", k=40))
