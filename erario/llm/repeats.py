@@ -74,10 +74,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     # Of exact copies only the first is compared; the others lose all their windows at once.
+    # An id that also has a text of its own is compared in full.
     digest = F.struct(F.xxhash64("text").alias("a"), F.crc32("text").alias("b"), F.length("text").alias("c"))
     digests = stored(rows.where("id is not null and text is not null").select("id", digest.alias("digest")), "text_digests")
     firsts = stored(digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"), "text_copies")
-    copies = stored(digests.join(firsts, "digest").where("id > first").select("id").distinct(), "text_copies")
+    copied = F.bool_and(F.coalesce(F.col("id") > F.col("first"), F.lit(False)))
+    copies = stored(digests.join(firsts, "digest", "left").groupBy("id").agg(copied.alias("copied")).where("copied").select("id"), "text_copies")
 
     def representatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

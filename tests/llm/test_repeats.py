@@ -47,5 +47,11 @@ def test_rows_without_id_and_shared_ids_keep_their_words(spark):
     assert sorted((r["id"] or 0, r["n_removed"]) for r in rows) == [(0, 0), (3, 0), (3, 0), (4, 60)]
 
 
+def test_copy_and_own_text_under_one_id(spark):
+    copy, own = " ".join(words(1, 60)), " ".join(words(2, 70))
+    rows = repeats.remove_repeats(documents(spark, [(1, copy), (2, copy), (2, own), (3, own)])).collect()
+    assert sorted((r["id"], r["n_words"], r["n_removed"]) for r in rows) == [(1, 60, 0), (2, 60, 60), (2, 70, 0), (3, 70, 70)]
+
+
 def test_no_rows(spark):
     assert repeats.remove_repeats(documents(spark, {})).count() == 0
