@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from erario.llm.storage import stored
 
 DAMPING = 0.85
-ROUNDS = 10
+#: Ranks are settled when a round changes them by less than this in sum.
+TOLERANCE = 1e-6
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_LINK = r"""(?i)<a\s[^>]{0,2000}?\bhref\s{0,9}=\s{0,9}["']?(?:https?:)?//([^/?#"'\s>]+)"""
+_ANCHOR = r"(?i)<a\s[^>]*"
+_LINK = r"""(?i)\bhref\s{0,9}=\s{0,9}["']?(?:https?:)?//([^/?#"'\s>]+)"""
 
 
 class Rule(NamedTuple):
@@ -45,12 +47,13 @@ def _first_fit(rules: Sequence[Rule], host: Column, path: Column, value) -> Colu
     return out
 
 
-def host_ranks(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def host_ranks(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(host, trust, distrust)`` of every host that either reaches.
 
     ``links`` has ``(source, target, n)`` per pair of hosts, ``seeds`` the columns
     ``(host, kind)`` with kind ``trust`` or ``distrust``.  Each kind starts with one unit
-    spread evenly over its seeds.
+    spread evenly over its seeds and moves on until ranks are settled and no more hosts
+    are reached.
     """
     both = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "n").unionAll(
         links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next"), "n")
@@ -60,10 +63,15 @@ def host_ranks(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> Data
     sizes = seeds.groupBy("kind").agg(F.count(F.lit(1)).alias("size"))
     start = stored(seeds.join(F.broadcast(sizes), "kind").select("kind", "host", (1 / F.col("size")).alias("rank")), "host_ranks")
     ranks = start
-    for _ in range(0 if edges.isEmpty() else rounds):
+    moving = not edges.isEmpty()
+    while moving:
         moved = edges.join(ranks, ["kind", "host"]).select("kind", F.col("next").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
         back = start.select("kind", "host", ((1 - DAMPING) * F.col("rank")).alias("rank"))
-        ranks = stored(moved.unionAll(back).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "host_ranks")
+        now = moved.unionAll(back).withColumn("before", F.lit(0.0)).unionAll(ranks.select("kind", "host", F.lit(0.0), F.col("rank")))
+        now = stored(now.groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before")), "host_ranks")
+        change, reached = now.agg(F.sum(F.abs(F.col("rank") - F.col("before"))), F.count_if((F.col("before") == 0) & (F.col("rank") > 0))).first()
+        moving = (change or 0) >= TOLERANCE or reached > 0
+        ranks = now.drop("before")
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(kind)
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
 
@@ -92,9 +100,9 @@ def judge_urls(
         F.min("ruled").alias("low"), F.max("ruled").alias("high"), F.count("ruled").alias("ruled"), F.count(F.lit(1)).alias("all")
     )
     seeds = hosts.where("low = high and ruled = all").select("host", F.when(F.col("low") == "allow", "trust").otherwise("distrust").alias("kind"))
-    targets = F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))
+    targets = F.transform(F.regexp_extract_all("html", F.lit(_ANCHOR), F.lit(0)), lambda a: F.regexp_extract(a, _LINK, 1))
     links = parsed.select(F.col("host").alias("source"), F.explode(targets).alias("target"))
-    links = links.select("source", F.translate("target", _UPPER, _LOWER).alias("target")).where("source != target and source != ''")
+    links = links.select("source", F.translate("target", _UPPER, _LOWER).alias("target")).where("source != target and source != '' and target != ''")
     ranks = host_ranks(links.groupBy("source", "target").agg(F.count(F.lit(1)).alias("n")), seeds)
     suspects = stored(ranks.where("distrust > trust").select(F.col("host").alias("suspect")), "suspect_hosts")
     method = F.when(F.col("suspect").isNotNull(), "block").otherwise("allow")

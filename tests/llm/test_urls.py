@@ -43,6 +43,13 @@ def test_links_carry_trust_and_distrust(spark):
     assert {i: v[3] for i, v in judged(spark, pages).items()} == {1: "allow", 2: "block", 3: "block", 4: "allow", 5: "block"}
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    pages = [(0, "http://spam.net/", "")]
+    pages += [(i, f"http://h{i}.com/", f'<a href="http://{f"h{i - 1}.com" if i > 1 else "spam.net"}/">x</a>') for i in range(1, 14)]
+    pages.append((14, "http://long.com/", f'<a title="{"x" * 5000}" href="http://spam.net/">x</a>'))
+    assert {v[3] for v in judged(spark, pages).values()} == {"block"}
+
+
 def test_no_rows_or_rules(spark):
     assert judged(spark, []) == {}
     assert judged(spark, [(1, "http://a.b/c", "")], []) == {1: ("a.b", "/c", None, "allow")}
