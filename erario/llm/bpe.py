@@ -36,7 +36,7 @@ _CACHE_WORDS = 150_000
 _CACHE_CHARS = 64
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable stand-ins for bytes: themselves where printable, else from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
@@ -72,7 +72,7 @@ class WordBpe:
         self.made: dict[int, tuple[int, int, int]] = {}
         for (a, b), (left, right) in zip(merges, self.ranks):
             self.made.setdefault(self.ids[a + b], (self.ranks[left, right], left, right))
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.pairs: dict[tuple[int, int], bool] = {}
         self.words: dict[str, tuple[list[int], str]] = {}
         self.older: dict[str, tuple[list[int], str]] = {}

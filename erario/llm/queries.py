@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import bpe, decontaminate, embeddings, html_text, language, licenses, pseudonyms, repeats, simhash, urls
+from erario.llm import bpe, collocations, decontaminate, embeddings, html_text, language, licenses, pseudonyms, repeats, simhash, urls, whitening
+from erario.llm import token_counts as counting
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +106,35 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that an earlier one already has, and a digest of the rest."""
     found = repeats.remove_repeats(_table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it outgrows a context of 1024 tokens.
+
+    The tokenizer file is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    docs = _table(spark, folder, "documents")
+    found = counting.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding, with the measured error of the whitening."""
+    vectors = _table(spark, folder, "embeddings")
+    model = whitening.fit(vectors)
+    error = whitening.identity_error(vectors, model) if model else None
+    return whitening.whiten(vectors, model).select(
+        F.col("id").alias("vec_id"),
+        "component",
+        F.lit(model.rows if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        "explained",
+        F.lit(error).cast("double").alias("identity_error"),
+        "distance",
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
