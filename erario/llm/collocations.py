@@ -14,10 +14,11 @@ rare phrases through, whose exact counts then drop them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,10 +31,10 @@ _BREAK = byte_set((0x0A, 0x0D))
 _BREAK[list(b".,;:!?")] = True
 _INSIDE = ~(_BREAK | byte_set((0x20, 0x20), (0x09, 0x09)))
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
-_SLICE_BYTES = 1 << 21
-#: Hashes that a task collects before it passes them on, and entries of its stripes.
-_HASHES = 1 << 22
-_ENTRIES = 300_000
+_SLICE_BYTES = 1 << 20
+#: Hashes that a task collects before it passes them on, and entries of its stripes that it merges at once.
+_HASHES = 1 << 21
+_ENTRIES = 1 << 19
 #: The table of possibly frequent hashes has two to this power bits: 16 MB.
 _TABLE_BITS = 27
 
@@ -75,11 +76,15 @@ def _packed(hashes: list[np.ndarray], least: int, bits: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(blobs, pa.binary())], ["bucket", "hashes"])
 
 
+def _bucket_bits(texts: DataFrame) -> int:
+    """Two to this power is the number of buckets of hashes: a few for each shuffle partition, so that one fits in a task."""
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(4, partitions.bit_length() + 2), _TABLE_BITS - 3)
+
+
 def _frequent_table(texts: DataFrame, least: int) -> np.ndarray:
     """Bits of all hashes that phrases with ``least`` occurrences or more can have."""
-    # A few buckets for each shuffle partition keep a bucket's hashes small enough for one task.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min(max(4, partitions.bit_length() + 2), _TABLE_BITS - 3)
+    bits = _bucket_bits(texts)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
@@ -109,28 +114,68 @@ def _frequent_table(texts: DataFrame, least: int) -> np.ndarray:
     return table.ravel()
 
 
+_ENTRY = ["hash", "lang", "length", "prefix", "next"]
+
+
+def _summed(parts: list[pa.Table]) -> pa.Table:
+    """Stripes merged entry by entry."""
+    merged = pa.concat_tables(parts).group_by(_ENTRY, use_threads=False).aggregate([("n", "sum")])
+    return merged.rename_columns([*_ENTRY, "n"])
+
+
+def _entries(found: _Phrases, languages: list[str], frequent: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.Table]:
+    """The stripes of one slice of texts: possibly frequent words and triples, and all words' number."""
+    words, row = found.words, found.words.row
+    letters = found.text[_INSIDE[found.text]]
+    ends = np.append(0, np.cumsum(words.last - words.first)).astype(np.int32)
+    spelt = pa.StringArray.from_buffers(len(row), pa.py_buffer(ends), pa.py_buffer(letters))
+    spoken = pa.array(languages, pa.string())
+    none = pa.nulls(len(languages), pa.string())
+    yield _table(np.zeros(len(languages), np.uint64), spoken, 0, none, none, words.counts)
+
+    pairs = found.pair & frequent(found.two)
+    for kind, hashes, chosen in (
+        (1, found.two, pairs),
+        (0, found.one, frequent(found.one) & ~pairs),
+        (2, found.three, found.triple & frequent(found.three)),
+    ):
+        at = np.flatnonzero(chosen)
+        keys, where, counts = np.unique(hashes[at], return_index=True, return_counts=True)
+        at = at[where]
+        prefix, following = spelt.take(pa.array(at)), pa.nulls(len(at), pa.string())
+        if kind == 2:
+            prefix = pc.binary_join_element_wise(prefix, spelt.take(pa.array(at + 1)), " ")
+        if kind:
+            following = spelt.take(pa.array(at + kind))
+        yield _table(keys, spoken.take(pa.array(row[at])), max(kind, 1), prefix, following, counts)
+
+
+def _table(hashes: np.ndarray, lang: pa.Array, length: int, prefix: pa.Array, following: pa.Array, n: np.ndarray) -> pa.Table:
+    lengths = pa.array(np.full(len(hashes), length, np.int32))
+    return pa.table([pa.array(hashes.view(np.int64)), lang, lengths, prefix, following, pa.array(n.astype(np.int64))], [*_ENTRY, "n"])
+
+
 def _stripes(texts: DataFrame, least: int) -> DataFrame:
     """Merged stripes ``(lang, length, prefix, next, n)``, one row per entry.
 
     Stripes of length 1 hold every occurrence of a possibly frequent word, with a null next
-    word where the pair is rare or the piece ends.  Those of length 2 hold possibly frequent
+    word where the pair is rare or the piece ends.  Those of length 2 hold the frequent
     triples.  Length 0 has the number of all words.
+
+    Entries are dealt out by their hash, so the stripe of a very common prefix is spread over
+    all tasks.  A bucket of a task's entries travels as one row of lists.
     """
     shared = texts.sparkSession.sparkContext.broadcast(_frequent_table(texts, least))
-    Stripe = dict[bytes | None, int]
-
-    def written(totals: dict[str, int], entries: dict[int, list]) -> pa.RecordBatch:
-        stripes: dict[tuple[str, int, bytes], Stripe] = {(lang, 0, b""): {None: n} for lang, n in totals.items()}
-        for n, lang, length, prefix, following in entries.values():
-            stripes.setdefault((lang, length, prefix), {})[following] = n
-        columns = [
-            pa.array([lang for lang, _, _ in stripes], pa.string()),
-            pa.array([length for _, length, _ in stripes], pa.int32()),
-            pa.array([prefix for _, _, prefix in stripes], pa.string()),
-            pa.array([list(stripe) for stripe in stripes.values()], pa.list_(pa.string())),
-            pa.array([list(stripe.values()) for stripe in stripes.values()], pa.list_(pa.int64())),
-        ]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "length", "prefix", "next", "n"])
+    bits = _bucket_bits(texts)
+
+    def dealt(parts: list[pa.Table]) -> pa.RecordBatch:
+        entries = _summed(parts)
+        bucket = entries.column("hash").to_numpy().view(np.uint64) >> np.uint64(64 - bits)
+        order = np.argsort(bucket, kind="stable")
+        buckets, starts = np.unique(bucket[order], return_index=True)
+        entries, ends = entries.take(pa.array(order)), pa.array(np.append(starts, len(order)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(ends, c.combine_chunks()) for c in entries.columns]
+        return pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int64)), *lists], ["bucket", *entries.column_names])
 
     def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
@@ -139,40 +184,35 @@ def _stripes(texts: DataFrame, least: int) -> DataFrame:
             at = hashes >> np.uint64(64 - _TABLE_BITS)
             return (table[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8)) & 0x80 > 0
 
-        totals: dict[str, int] = {}
-        entries: dict[int, list] = {}
+        merged, waiting = [], []
         for batch in batches:
             languages = batch.column(1).to_pylist()
-            for begin, offsets, data in slices(batch.column(0), _SLICE_BYTES):
-                own = languages[begin : begin + len(offsets) - 1]
-                found = _Phrases(offsets, data, own)
-                for lang, n in zip(own, found.words.counts.tolist()):
-                    totals[lang] = totals.get(lang, 0) + n
-                text, row = found.text.tobytes(), found.words.row
-                first, last = found.words.first, found.words.last
-                pairs = found.pair & frequent(found.two)
-                kinds = [(1, found.two, pairs), (1, found.one, frequent(found.one) & ~pairs), (2, found.three, found.triple & frequent(found.three))]
-                for kind, (length, hashes, chosen) in enumerate(kinds):
-                    at = np.flatnonzero(chosen)
-                    keys, where, counts = np.unique(hashes[at], return_index=True, return_counts=True)
-                    for key, i, n in zip(keys.tolist(), at[where].tolist(), counts.tolist()):
-                        key = (key << 2) + kind
-                        if key in entries:
-                            entries[key][0] += n
-                            continue
-                        prefix = text[first[i] : last[i]]
-                        if length == 2:
-                            prefix += b" " + text[first[i + 1] : last[i + 1]]
-                        following = None if kind == 1 else text[first[i + length] : last[i + length]]
-                        entries[key] = [n, own[row[i]], length, prefix, following]
-                if len(entries) >= _ENTRIES:
-                    yield written(totals, entries)
-                    totals, entries = {}, {}
-        yield written(totals, entries)
-
-    parts = texts.mapInArrow(filled, "lang string, length int, prefix string, next array<string>, n array<long>")
-    entries = parts.select("lang", "length", "prefix", F.explode(F.arrays_zip("next", "n")).alias("e"))
-    return entries.groupBy("lang", "length", "prefix", "e.next").agg(F.sum("e.n").alias("n"))
+            for first, offsets, data in slices(batch.column(0), _SLICE_BYTES):
+                own = languages[first : first + len(offsets) - 1]
+                waiting += _entries(_Phrases(offsets, data, own), own, frequent)
+                if sum(map(len, waiting)) >= _ENTRIES:
+                    merged, waiting = [_summed(merged + waiting)], []
+                    if len(merged[0]) >= 2 * _ENTRIES:
+                        yield dealt(merged)
+                        merged = []
+        if merged or waiting:
+            yield dealt(merged + waiting)
+
+    def merged(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.combine_chunks()
+        entries = _summed([pa.table([bucket.column(c).combine_chunks().flatten() for c in [*_ENTRY, "n"]], [*_ENTRY, "n"])])
+        rare = pc.less(entries.column("n"), least)
+        entries = entries.filter(pc.or_(pc.invert(rare), pc.less(entries.column("length"), 2)))
+        # The rare pairs of a word only matter for its total.
+        rare = pc.less(entries.column("n"), least)
+        following = pc.if_else(rare, pa.scalar(None, pa.string()), entries.column("next"))
+        entries = entries.set_column(4, "next", following).drop_columns("hash")
+        folded = entries.group_by(_ENTRY[1:], use_threads=False).aggregate([("n", "sum")])
+        return folded.rename_columns([*_ENTRY[1:], "n"])
+
+    lists = "hash array<long>, lang array<string>, length array<int>, prefix array<string>, next array<string>, n array<long>"
+    parts = texts.mapInArrow(filled, f"bucket long, {lists}")
+    return parts.groupBy("bucket").applyInArrow(merged, "lang string, length int, prefix string, next string, n long")
 
 
 def collocations(
@@ -224,7 +264,7 @@ def collocations(
 
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), F.asc("phrase"))
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    totals = stripes.where("length = 0").select("lang", "n")
+    totals = stripes.where("length = 0").groupBy("lang").agg(F.sum("n").alias("n"))
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
     )
