@@ -17,6 +17,7 @@ import functools
 import json
 import unicodedata
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -31,8 +32,8 @@ _CONTROL = "\x1c\x1d\x1e\x1f"
 #: Tokenizers order combining marks by an older Unicode table than Python does.
 _MARK = regex.compile(r"\p{M}")
 _COMPOSED = normalizers.NFC()
-#: A Python worker keeps up to twice this many encoded words, none longer than the second number.
-_CACHE_WORDS = 150_000
+#: A Python worker keeps up to about twice this many encoded words, none longer than the second number.
+_CACHE_WORDS = 250_000
 _CACHE_CHARS = 64
 
 
@@ -73,16 +74,20 @@ class WordBpe:
         for (a, b), (left, right) in zip(merges, self.ranks):
             self.made.setdefault(self.ids[a + b], (self.ranks[left, right], left, right))
         self.letters = byte_letters()
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, tuple[list[int], str]] = {}
-        self.older: dict[str, tuple[list[int], str]] = {}
+        #: Ids of words met before, and of words that are one token by themselves.
+        self.words: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
+        self.single: dict[str, int] = {}
+        #: Tokens by their text, each with its length, its id and which tokens it can stand behind.
         self.automaton = ahocorasick.Automaton()
         whole = self._reachable()
         for token, i in self.ids.items():
             body = token.removesuffix(self.suffix)
             if body and i in whole:
                 ended = token != self.suffix and token.endswith(self.suffix)
-                self.automaton.add_word(body + _END if ended else body, (len(body), i))
+                self.automaton.add_word(body + _END if ended else body, (len(body), i, {}))
+                if ended:
+                    self.single[body] = i
         self.automaton.make_automaton()
 
     def _reachable(self) -> set[int]:
@@ -113,9 +118,11 @@ class WordBpe:
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one piece of the split pattern."""
         text = word if word.isascii() and word.isprintable() else "".join([self.letters[b] for b in word.encode()])
-        size, pairs = len(text), self.pairs
+        if text in self.single:
+            return [self.single[text]]
+        size = len(text)
         last, back = [-1] * (size + 1), [0] * (size + 1)
-        for at, (length, token) in self.automaton.iter(text + _END):
+        for at, (length, token, fitting) in self.automaton.iter(text + _END):
             # A token without the word end can't hold the last letter; one with it ends there.
             end = at + 1 if at < size - 1 else at
             if last[end] >= 0 or at == size - 1:
@@ -123,9 +130,9 @@ class WordBpe:
             start = end - length
             if start:
                 before = last[start]
-                fits = pairs.get((before, token))
+                fits = fitting.get(before)
                 if fits is None:
-                    fits = pairs[before, token] = before >= 0 and self._stay_apart(before, token)
+                    fits = fitting[before] = before >= 0 and self._stay_apart(before, token)
                 if not fits:
                     continue
             last[end], back[end] = token, start
@@ -135,39 +142,43 @@ class WordBpe:
             size = back[size]
         return ids[::-1]
 
-    def _chunk(self, chunk: str) -> tuple[list[int], str]:
-        found = self.older.get(chunk)
-        if not found:
-            ids = [i for word in self.pattern.findall(chunk) for i in self.encode_word(word)]
-            found = (ids, self.decode(ids))
-        if len(chunk) <= _CACHE_CHARS:
-            if len(self.words) >= _CACHE_WORDS:
-                self.older, self.words = self.words, {}
-            self.words[chunk] = found
-        return found
+    def _encode_chunks(self, chunks: list[str]) -> list[int]:
+        """Ids of pieces between white space, each different one encoded once."""
+        if len(self.words) >= _CACHE_WORDS:
+            self.older, self.words = self.words, {}
+        words, older = self.words, self.older
+        new = set(chunks).difference(words)
+        new_long = [chunk for chunk in new if len(chunk) > _CACHE_CHARS]
+        for chunk in new:
+            found = older.get(chunk)
+            if found is None:
+                parts = self.pattern.findall(chunk)
+                for word in parts:
+                    if word not in words:
+                        words[word] = older.get(word) or tuple(self.encode_word(word))
+                found = words[parts[0]] if len(parts) == 1 else tuple(chain.from_iterable(map(words.__getitem__, parts)))
+            words[chunk] = found
+        ids = list(chain.from_iterable(map(words.__getitem__, chunks)))
+        for chunk in new_long:
+            for word in (chunk, *self.pattern.findall(chunk)):
+                words.pop(word, None)
+        return ids
 
     def encode(self, text: str) -> tuple[list[int], str]:
         """Ids of a whole text and the text they decode to."""
         ids: list[int] = []
-        decoded: list[str] = []
         for part in self.special.split(text) if self.special and "<" in text else (text,):
             if part in self.specials:
                 ids.append(self.specials[part])
-                decoded.append(part)
                 continue
             part = _composed(part)
             part = part.replace("Σ", "σ").lower()
-            chunks = part.split() if not any(c in part for c in _CONTROL) else regex.split(r"\s+", part)
-            for chunk in chunks:
-                found = self.words.get(chunk) or self._chunk(chunk)
-                ids += found[0]
-                if found[0]:
-                    decoded.append(found[1])
-        return ids, " ".join(decoded)
+            ids += self._encode_chunks(part.split() if not any(c in part for c in _CONTROL) else regex.split(r"\s+", part))
+        return ids, self.decode(ids)
 
     def decode(self, ids: list[int]) -> str:
         """The tokens' names joined by blanks, as for any file that names no decoder."""
-        return " ".join([self.names[i] for i in ids])
+        return " ".join(map(self.names.__getitem__, ids))
 
 
 @functools.lru_cache(maxsize=2)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm.arrowtext import ALPHANUMERIC, LOWER, slices
+from erario.llm.storage import stored
 
 Q = 8
 STEP = 4
@@ -205,5 +206,6 @@ def contaminated(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item; columns stay as they are."""
-    leaks = contaminated(docs, benchmark).select("id").distinct()
+    # Stored first, so that Spark knows how many they are before it chooses how to join.
+    leaks = stored(contaminated(docs, benchmark).select("id").distinct(), "benchmark_leaks")
     return docs.join(leaks, docs["doc_id"] == leaks["id"], "left_anti")

@@ -170,24 +170,35 @@ def classify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, offsets, data in slices(batch.column(1), max_rows=_ROWS):
-                rows = len(offsets) - 1
-                known = batch.column(2).slice(first, rows).to_numpy(zero_copy_only=False)
-                if model.languages:
-                    best, score = model.nearest(trigram_counts(offsets, data))
-                else:
-                    best, score, known = np.zeros(rows, int), np.zeros(rows), np.zeros(rows, bool)
-                best, score = np.where(known, best, len(model.languages)), np.where(known, score, 0.0)
+            for first, best, score, accepted in _judged(batch.column(1), batch.column(2), model):
+                ids = batch.column(0).slice(first, len(best))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(first, rows),
-                        languages.take(pa.array(best)),
-                        pa.array(score.astype(np.float64)),
-                        pa.array(known & (score >= LEAST_COSINE)),
-                    ],
-                    ["id", "lang", "score", "accepted"],
+                    [ids, languages.take(pa.array(best)), pa.array(score), pa.array(accepted)], ["id", "lang", "score", "accepted"]
                 )
 
     text = F.col(text_col)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), has_letter(text).alias("known"))
     return rows.mapInArrow(of, "id long, lang string, score double, accepted boolean")
+
+
+def _judged(texts: pa.Array, known: pa.Array, model: LanguageModel) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """First row, index of the nearest centroid's language, cosine and acceptance of a few texts at a time."""
+    for first, offsets, data in slices(texts, max_rows=_ROWS):
+        rows = len(offsets) - 1
+        judged = known.slice(first, rows).to_numpy(zero_copy_only=False)
+        if model.languages:
+            best, score = model.nearest(trigram_counts(offsets, data))
+        else:
+            best, score, judged = np.zeros(rows, int), np.zeros(rows), np.zeros(rows, bool)
+        best, score = np.where(judged, best, len(model.languages)), np.where(judged, score, 0.0).astype(np.float64)
+        yield first, best, score, judged & (score >= LEAST_COSINE)
+
+
+def accepted(text: Column, model: LanguageModel) -> Column:
+    """Whether a text is in a language that ``model`` knows, as ``accepted`` of :func:`classify`; never null."""
+
+    @F.arrow_udf("boolean")
+    def of(texts: pa.Array, known: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0, bool), *[accepted for *_, accepted in _judged(texts, known, model)]]))
+
+    return of(text, has_letter(text))

@@ -39,6 +39,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         (F.crc32(F.col("id").cast("string")) % 3 == 1).alias("held_out"),
         F.col("lang").alias("lang_pred"),
         "score",
+        "accepted",
     )
 
 

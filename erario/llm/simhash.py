@@ -140,5 +140,6 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
     All columns stay as they are.  Documents without a ``doc_id`` are kept.
     """
-    copies = near_duplicates(docs, shingle=shingle).where("id != component").select("id").distinct()
+    # Stored first, so that Spark knows how many they are before it chooses how to join.
+    copies = stored(near_duplicates(docs, shingle=shingle).where("id != component").select("id").distinct(), "simhash_copies")
     return docs.join(copies, docs["doc_id"] == copies["id"], "left_anti")

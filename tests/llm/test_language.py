@@ -28,7 +28,10 @@ def test_held_out_sentences_and_odd_texts(spark):
     held_out = dict(enumerate(sentences(2, 25)))
     texts = {i: t.upper() if i % 5 == 0 else t for i, (_, t) in held_out.items()}
     texts |= {900: None, 901: "", 902: "12, 34!", 903: "这是一个中文句子，用来测试", 904: "the house was quiet " * 20_000}
-    rows = {r["id"]: r for r in language.classify(documents(spark, texts), learned(spark)).collect()}
+    model = learned(spark)
+    rows = {r["id"]: r for r in language.classify(documents(spark, texts), model).collect()}
+    kept = documents(spark, texts).where(language.accepted(F.col("text"), model)).select("doc_id").collect()
+    assert {r["doc_id"] for r in kept} == {i for i, r in rows.items() if r["accepted"]}
     assert sum(rows[i]["lang"] == lang for i, (lang, _) in held_out.items()) >= 0.97 * len(held_out)
     assert all(rows[i]["accepted"] for i in held_out)
     assert [(rows[i]["lang"], rows[i]["score"], rows[i]["accepted"]) for i in (900, 901, 902)] == [("und", 0.0, False)] * 3
