@@ -16,9 +16,7 @@ from erario.llm.storage import stored
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents written in one of the corpus's languages; the rest go."""
-    found = language.classify(docs, language.fit(docs))
-    rejected = found.where("not accepted").select("id").distinct()
-    return docs.join(rejected, docs["doc_id"] == rejected["id"], "left_anti")
+    return docs.where(language.accepted(docs["text"], language.fit(docs)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
