@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario import presets
-from erario.plans import analyses, bulletin, figures, forecast, panel, quality, real, workbook_diff, workbook_load
+from erario.functions.periods import month_from_parts
+from erario.plans import analyses, breaks, bulletin, figures, forecast, outliers, panel, quality, real, workbook_diff, workbook_load
 from erario.session import name_key, published_folder, run_tag, work_folder
 from erario.sinks.snapshots import publish, read_published
 from erario.sinks.upsert import current_table, read_current, upsert_versions
@@ -355,6 +356,16 @@ def latest_period_rows(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.latest_period_rows(_panel(spark, folder))
 
 
+def series_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of steady growth in each entity's ICMS and the steps between them."""
+    return breaks.series_breaks(_panel(spark, folder))
+
+
+def outlier_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Amounts to check before publication: their yearly growth is unusual for the entity and tax."""
+    return outliers.outlier_months(_panel(spark, folder))
+
+
 def month_label_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.month_label_check(_sheet(spark, folder))
 
@@ -388,6 +399,12 @@ def real_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return real.real_revenue(nominal_revenue(spark, folder), _deflator(spark, folder))
 
 
+def provisional_real_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Real revenue with the latest known price where a month has none yet."""
+    months = _sheet(spark, folder).select(month_from_parts("yr", "mo").alias("period")).distinct()
+    return real.provisional_real_revenue(nominal_revenue(spark, folder), _deflator(spark, folder), months)
+
+
 def real_index(spark: SparkSession, folder: str) -> DataFrame:
     return real.real_index(_panel(spark, folder, presets.INDEX_AFTER), _deflator(spark, folder), presets.INDEX_AFTER)
 

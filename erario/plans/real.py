@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions.numeric import null_count, ratio, strict_sum
@@ -41,6 +41,37 @@ def real_revenue(nominal: DataFrame, deflator: DataFrame) -> DataFrame:
     )
 
 
+def provisional_deflator(deflator: DataFrame, months: DataFrame) -> DataFrame:
+    """``(period, price_period, deflator)``: for each of ``months`` the latest price known by then.
+
+    ``price_period`` is the month that the price is of.  Months before the first price have
+    none.  Both inputs hold one row per calendar month at most, so the window that carries
+    prices forward sees a calendar-sized table whatever the revenue's size.
+    """
+    priced = deflator.where("deflator is not null").select("period", F.struct("period", "deflator").alias("_price"))
+    every = priced.unionByName(months.select("period").distinct(), allowMissingColumns=True)
+    # One row per month: a struct is greater than a null.
+    every = every.where("period is not null").groupBy("period").agg(F.max("_price").alias("_price"))
+    latest = F.last("_price", ignorenulls=True).over(Window.partitionBy(F.lit(0)).orderBy("period"))
+    return every.withColumn("_price", latest).select(
+        "period", F.col("_price.period").alias("price_period"), F.col("_price.deflator").alias("deflator")
+    )
+
+
+def provisional_real_revenue(nominal: DataFrame, deflator: DataFrame, months: DataFrame) -> DataFrame:
+    """Real revenue that doesn't wait for prices: months without one use the latest earlier price.
+
+    ``is_provisional`` marks those months and ``price_period`` names the price's month; both
+    are null before the first price.  ``months`` holds every month of ``nominal``.
+    """
+    joined = nominal.join(provisional_deflator(deflator, months), "period", "left")
+    return joined.select(
+        "entity_id", "period", "tax", "tax_order", "amount", "price_period",
+        (F.col("price_period") < F.col("period")).alias("is_provisional"),
+        ratio(F.col("amount"), F.col("deflator")).alias("real_amount"),
+    )
+
+
 def _real_quarterly_index(panel: DataFrame, deflator: DataFrame, by: list[str], cutoff: dt.date) -> DataFrame:
     real = deflate(after(per_series(panel, by), cutoff), deflator, INDEX_TAXES)
     aggs = [strict_sum(c).alias(c) for c in INDEX_TAXES]

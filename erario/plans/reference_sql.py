@@ -691,6 +691,47 @@ REAL_MONTHLY_CHANGE_SQL = (
 )
 
 
+_YEAR_GROWTH = (
+    "SELECT p.entity_id, p.period, t.tax, " + _pick("t.tax", [n for n, _ in _TAXES]) + " AS amount FROM panel p, " + _values(_TAXES)
+)
+
+# Each month's growth is compared with those of the 24 calendar months before it.
+OUTLIER_MONTHS_SQL = (
+    _with(PANEL_CTE)
+    + f""", amounts AS ({_YEAR_GROWTH}),
+growths AS (
+  SELECT a.*, CASE WHEN a.amount > 0 AND b.amount > 0 THEN ln(CAST(a.amount AS DOUBLE) / CAST(b.amount AS DOUBLE)) END AS growth
+  FROM amounts a LEFT JOIN amounts b
+    ON b.entity_id = a.entity_id AND b.tax = a.tax AND b.period = a.period - INTERVAL 12 MONTH
+),
+framed AS (
+  SELECT a.entity_id, a.period, a.tax, a.amount, a.growth, f.growth AS usual,
+         median(f.growth) OVER (PARTITION BY a.entity_id, a.period, a.tax) AS typical
+  FROM growths a JOIN growths f
+    ON f.entity_id = a.entity_id AND f.tax = a.tax AND f.growth IS NOT NULL
+   AND f.period < a.period AND f.period >= a.period - INTERVAL 24 MONTH
+  WHERE a.growth IS NOT NULL
+)
+SELECT entity_id, period, tax, any_value(amount) AS amount, any_value(growth) AS growth,
+       any_value(typical) AS typical, median(abs(usual - typical)) AS spread
+FROM framed GROUP BY entity_id, period, tax
+HAVING count(*) >= 12 AND abs(any_value(growth) - any_value(typical)) > 5 * median(abs(usual - typical)) + 1e-9"""
+)
+
+# The latest price of the month itself or an earlier one.
+PROVISIONAL_REAL_REVENUE_SQL = (
+    _with(PANEL_CTE, DEFLATOR_CTE)
+    + f""", amounts AS (
+  SELECT p.entity_id, p.period, t.tax, CAST(t.tax_order AS INTEGER) AS tax_order, {_pick("t.tax", [n for n, _ in _TAXES])} AS amount
+  FROM panel p, {_values(_TAXES)}
+),
+known AS (SELECT period AS price_period, deflator FROM deflator WHERE deflator IS NOT NULL)
+SELECT a.entity_id, a.period, a.tax, a.tax_order, a.amount, k.price_period, k.price_period < a.period AS is_provisional,
+       {_ratio("a.amount", "k.deflator")} AS real_amount
+FROM amounts a ASOF LEFT JOIN known k ON a.period >= k.price_period"""
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per analysis name."""
     return {
