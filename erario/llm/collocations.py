@@ -59,6 +59,16 @@ class _Phrases:
         self.three = mix(self.two * _NEXT + np.roll(self.one, -2))
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Rising 32-bit numbers as differences, byte by byte, so that shuffles compress the high bytes away."""
+    return np.diff(values, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    steps = np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def _packed(hashes: list[np.ndarray], least: int, bits: int) -> pa.RecordBatch:
     """Rows ``(bucket, values)``: the hashes' next 32 bits by their first ``bits``.
 
@@ -72,14 +82,14 @@ def _packed(hashes: list[np.ndarray], least: int, bits: int) -> pa.RecordBatch:
     ends = np.searchsorted(found >> np.uint64(64 - bits), np.arange(1 << bits), side="right")
     starts = np.append(0, ends[:-1])
     buckets = np.flatnonzero(ends > starts)
-    blobs = [values[a:b].tobytes() for a, b in zip(starts[buckets].tolist(), ends[buckets].tolist())]
+    blobs = [_pack(values[a:b]) for a, b in zip(starts[buckets].tolist(), ends[buckets].tolist())]
     return pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(blobs, pa.binary())], ["bucket", "hashes"])
 
 
 def _bucket_bits(texts: DataFrame) -> int:
     """Two to this power is the number of buckets of hashes: a few for each shuffle partition, so that one fits in a task."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(4, partitions.bit_length() + 2), _TABLE_BITS - 3)
+    return min(max(4, partitions.bit_length() + 1), _TABLE_BITS - 3)
 
 
 def _frequent_table(texts: DataFrame, least: int) -> np.ndarray:
@@ -100,7 +110,7 @@ def _frequent_table(texts: DataFrame, least: int) -> np.ndarray:
             yield _packed(waiting, least, bits)
 
     def marked(bucket: pa.Table) -> pa.Table:
-        values = np.sort(np.frombuffer(b"".join(bucket.column("hashes").to_pylist()), np.uint32))
+        values = np.sort(np.concatenate([_unpack(packed) for packed in bucket.column("hashes").to_pylist()]))
         starts = values[: max(0, len(values) - least + 1)]
         values = starts[values[least - 1 :] == starts]
         table = np.zeros(1 << (_TABLE_BITS - bits), bool)
@@ -117,10 +127,17 @@ def _frequent_table(texts: DataFrame, least: int) -> np.ndarray:
 _ENTRY = ["hash", "lang", "length", "prefix", "next"]
 
 
-def _summed(parts: list[pa.Table]) -> pa.Table:
+def _summed(parts: list[pa.Table], entry: list[str] = _ENTRY) -> pa.Table:
     """Stripes merged entry by entry."""
-    merged = pa.concat_tables(parts).group_by(_ENTRY, use_threads=False).aggregate([("n", "sum")])
-    return merged.rename_columns([*_ENTRY, "n"])
+    merged = pa.concat_tables(parts).group_by(entry, use_threads=False).aggregate([("n", "sum")])
+    return merged.rename_columns([*entry, "n"])
+
+
+def _written(entries: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, entries.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(entries)
+    return sink.getvalue().to_pybytes()
 
 
 def _entries(found: _Phrases, languages: list[str], frequent: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.Table]:
@@ -163,7 +180,7 @@ def _stripes(texts: DataFrame, least: int) -> DataFrame:
     triples.  Length 0 has the number of all words.
 
     Entries are dealt out by their hash, so the stripe of a very common prefix is spread over
-    all tasks.  A bucket of a task's entries travels as one row of lists.
+    all tasks.  A bucket of a task's entries travels as one compressed row.
     """
     shared = texts.sparkSession.sparkContext.broadcast(_frequent_table(texts, least))
     bits = _bucket_bits(texts)
@@ -173,9 +190,9 @@ def _stripes(texts: DataFrame, least: int) -> DataFrame:
         bucket = entries.column("hash").to_numpy().view(np.uint64) >> np.uint64(64 - bits)
         order = np.argsort(bucket, kind="stable")
         buckets, starts = np.unique(bucket[order], return_index=True)
-        entries, ends = entries.take(pa.array(order)), pa.array(np.append(starts, len(order)).astype(np.int32))
-        lists = [pa.ListArray.from_arrays(ends, c.combine_chunks()) for c in entries.columns]
-        return pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int64)), *lists], ["bucket", *entries.column_names])
+        entries = entries.drop_columns("hash").take(pa.array(order)).combine_chunks()
+        parts = [_written(entries.slice(a, b - a)) for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(order)])]
+        return pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int64)), pa.array(parts, pa.binary())], ["bucket", "entries"])
 
     def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
@@ -199,19 +216,15 @@ def _stripes(texts: DataFrame, least: int) -> DataFrame:
             yield dealt(merged + waiting)
 
     def merged(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.combine_chunks()
-        entries = _summed([pa.table([bucket.column(c).combine_chunks().flatten() for c in [*_ENTRY, "n"]], [*_ENTRY, "n"])])
+        entries = _summed([pa.ipc.open_stream(part).read_all() for part in bucket.column("entries").to_pylist()], _ENTRY[1:])
         rare = pc.less(entries.column("n"), least)
         entries = entries.filter(pc.or_(pc.invert(rare), pc.less(entries.column("length"), 2)))
         # The rare pairs of a word only matter for its total.
         rare = pc.less(entries.column("n"), least)
         following = pc.if_else(rare, pa.scalar(None, pa.string()), entries.column("next"))
-        entries = entries.set_column(4, "next", following).drop_columns("hash")
-        folded = entries.group_by(_ENTRY[1:], use_threads=False).aggregate([("n", "sum")])
-        return folded.rename_columns([*_ENTRY[1:], "n"])
+        return _summed([entries.set_column(3, "next", following)], _ENTRY[1:])
 
-    lists = "hash array<long>, lang array<string>, length array<int>, prefix array<string>, next array<string>, n array<long>"
-    parts = texts.mapInArrow(filled, f"bucket long, {lists}")
+    parts = texts.mapInArrow(filled, "bucket long, entries binary")
     return parts.groupBy("bucket").applyInArrow(merged, "lang string, length int, prefix string, next string, n long")
 
 
