@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from erario import presets
 from erario.functions.periods import month_from_parts
-from erario.plans import analyses, breaks, bulletin, figures, forecast, outliers, panel, quality, real, workbook_diff, workbook_load
+from erario.plans import analyses, breaks, bulletin, concentration, figures, forecast, outliers, panel, quality, real, workbook_diff, workbook_load
 from erario.session import name_key, published_folder, run_tag, work_folder
 from erario.sinks.snapshots import publish, read_published
 from erario.sinks.upsert import current_table, read_current, upsert_versions
@@ -178,6 +178,11 @@ def annual_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.annual_revenue(_panel(spark, folder))
 
 
+def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How unevenly revenue is spread over the entities of each state and year."""
+    return concentration.revenue_concentration(annual_revenue(spark, folder))
+
+
 def quarterly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.quarterly_revenue(_panel(spark, folder))
 

@@ -732,6 +732,28 @@ FROM amounts a ASOF LEFT JOIN known k ON a.period >= k.price_period"""
 )
 
 
+REVENUE_CONCENTRATION_SQL = (
+    _with(PANEL_CTE)
+    + f""", totals AS (
+  SELECT state, CAST(year(period) AS INTEGER) AS yr, entity_id, {_strict("total")} FROM panel GROUP BY 1, 2, 3 HAVING count(total) = count(*)
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY state, yr ORDER BY total DESC, entity_id) AS k,
+         sum(total) OVER (PARTITION BY state, yr ORDER BY total DESC, entity_id ROWS UNBOUNDED PRECEDING) AS upper,
+         sum(total) OVER (PARTITION BY state, yr) AS whole
+  FROM totals
+),
+apart AS (
+  SELECT a.state, a.yr, sum(abs(CAST(a.total AS DOUBLE) - CAST(b.total AS DOUBLE))) AS gaps
+  FROM totals a JOIN totals b ON a.state = b.state AND a.yr = b.yr GROUP BY 1, 2
+)
+SELECT r.state, r.yr, count(*) AS n_entities, CAST(any_value(whole) AS DECIMAL(38,2)) AS total, median(CAST(r.total AS DOUBLE)) AS median_total,
+       CASE WHEN any_value(whole) > 0 THEN any_value(gaps) / (2 * count(*) * CAST(any_value(whole) AS DOUBLE)) END AS gini,
+       CASE WHEN any_value(whole) > 0 THEN min(k) FILTER (WHERE 2 * upper >= whole) END AS n_half
+FROM ordered r JOIN apart a ON a.state = r.state AND a.yr = r.yr GROUP BY r.state, r.yr"""
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per analysis name."""
     return {

@@ -1,4 +1,4 @@
-"""Name matching, breaks in series, provisional prices and outliers against brute-force versions."""
+"""Name matching, breaks in series, provisional prices, outliers and concentration against brute-force versions."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from erario.plans import breaks, outliers, real, registry_match
+from erario.plans import breaks, concentration, outliers, real, registry_match
 from erario.schema import TAX_COLUMNS
 
 ENTITY = "entity_id bigint, uf string, name string, _name string"
@@ -120,3 +120,20 @@ def test_outliers_equal_a_plain_search(spark):
     found = {(r.entity_id, r.period.year * 12 + r.period.month, r.tax): (r.growth, r.typical, r.spread) for r in outliers.outlier_months(panel).collect()}
     assert len(expected) > 5 and set(found) == set(expected)
     assert all(found[k] == pytest.approx(expected[k]) for k in found)
+
+
+def test_concentration_equals_sorting_in_python(spark):
+    draw = random.Random(6)
+    groups = {("A", 2020): [5] * 7, ("A", 2021): [draw.randint(-50, 10**6) for _ in range(60)], ("B", 2020): [0, 0], ("B", 2021): [7], ("C", 2020): [-9, 3], ("C", 2021): [100, 1, 1, 1, 97, 97]}
+    rows, expected = [], {}
+    for (state, yr), totals in groups.items():
+        rows += [(state, yr, Decimal(total)) for total in totals]
+        n, whole, down = len(totals), sum(totals), sorted(totals, reverse=True)
+        gini = sum(abs(a - b) for a in totals for b in totals) / (2 * n * whole) if whole > 0 else None
+        half = next(k for k in range(1, n + 1) if 2 * sum(down[:k]) >= whole) if whole > 0 else None
+        expected[state, yr] = (n, whole, statistics.median(totals), gini, half)
+    annual = spark.createDataFrame([*rows, ("A", 2021, None)], "state string, yr int, total decimal(32,2)")
+    found = concentration.revenue_concentration(annual).collect()
+    assert {(r.state, r.yr) for r in found} == set(expected)
+    for r in found:
+        assert tuple(r)[2:] == pytest.approx(expected[r.state, r.yr])
