@@ -63,9 +63,8 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with personal values pseudonymised, and the kinds found in it."""
-    key = spark.conf.get(pseudonyms.KEY_SETTING, "corpus")
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymised(docs, key, found_col="kinds")
+    return pseudonyms.pseudonymised(docs, pseudonyms.session_key(spark), found_col="kinds")
 
 
 def bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
