@@ -31,7 +31,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data and secrets in their texts replaced by pseudonyms."""
-    return pseudonyms.pseudonymised(docs, spark.conf.get(pseudonyms.KEY_SETTING, "corpus"))
+    return pseudonyms.pseudonymised(docs, pseudonyms.session_key(spark))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
