@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from erario import presets
 from erario.functions.periods import month_from_parts
 from erario.plans import analyses, breaks, bulletin, concentration, figures, forecast, outliers, panel, quality, real, workbook_diff, workbook_load
-from erario.session import name_key, published_folder, run_tag, work_folder
+from erario.session import name_key, published_folder, work_folder
 from erario.sinks.snapshots import publish, read_published
-from erario.sinks.upsert import current_table, read_current, upsert_versions
+from erario.sinks.upsert import add_loads, read_current, unseen_loads
 from erario.sources import prices, revenue, workbooks
 from erario.sources.tables import (
     PRICE_INDEX,
@@ -83,14 +83,12 @@ def revenue_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def current_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Latest version per entity-month over all loads.
 
-    The table is kept under the work folder, one for each data folder; a rerun
-    upserts: newer loads replace rows, older ones change nothing.
+    The table is kept under the work folder, one for each data folder.  A rerun adds the
+    loads it hasn't seen; without new ones it writes nothing.
     """
-    sheet, entities = _sheet(spark, folder), _entities(spark, folder)
-    table = current_table(spark, f"{published_folder(spark, 'current_revenue')}/{name_key(folder)}")
-    upsert_versions(table, panel.known_versions(sheet, entities), 0, writer=run_tag())
-    stored = read_current(table)
-    return panel.current_versions(sheet, entities) if stored is None else stored
+    table = f"{published_folder(spark, 'current_revenue')}/{name_key(folder)}"
+    add_loads(table, unseen_loads(spark, table, panel.sheet_versions(_sheet(spark, folder))))
+    return read_current(spark, table, _entities(spark, folder))
 
 
 def load_workbooks(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,11 +69,6 @@ def current_versions(
     )
 
 
-def known_versions(sheet: DataFrame, entities: DataFrame) -> DataFrame:
-    """Every version of the known entities' months, with the registry state."""
-    return sheet_versions(sheet).join(registry(entities), "entity_id", "inner").withColumnRenamed("_registry_state", "state")
-
-
 def current_rows(
     sheet: DataFrame,
     entities: DataFrame,
@@ -197,18 +192,25 @@ def revision_alerts(sheet: DataFrame, entities: DataFrame, fraction: float) -> D
     return history.withColumn("relative_change", change).filter(alert)
 
 
-def revision_steps(versions: DataFrame, fraction: Decimal) -> DataFrame:
-    """Versions whose total differs from the version before by more than ``fraction`` of it.
+def version_steps(versions: DataFrame) -> DataFrame:
+    """Each version but an entity-month's first, with the total of the version before.
 
-    ``versions`` holds one row per entity-month and load time.  A total that
-    appears or disappears counts too; the comparison is exact in decimals.
+    ``versions`` holds one row per entity-month and load time.
     """
     before = F.lag("total").over(Window.partitionBy(*KEY).orderBy("loaded_at"))
     position = F.row_number().over(Window.partitionBy(*KEY).orderBy("loaded_at"))
     steps = versions.select(*KEY, "loaded_at", before.alias("total_before"), "total", position.alias("_n"))
+    return steps.filter(F.col("_n") > 1).drop("_n")
+
+
+def revision_steps(steps: DataFrame, fraction: Decimal) -> DataFrame:
+    """The :func:`version_steps` that moved the total by more than ``fraction`` of the one before.
+
+    A total that appears or disappears counts too; the comparison is exact in decimals.
+    """
     moved = F.abs(F.col("total") - F.col("total_before")) > F.lit(fraction) * F.abs(F.col("total_before"))
     one_null = F.col("total").isNull() != F.col("total_before").isNull()
-    return steps.filter((F.col("_n") > 1) & F.coalesce(moved, one_null)).select(
+    return steps.filter(F.coalesce(moved, one_null)).select(
         *KEY, "loaded_at", "total_before", "total", relative_change("total", "total_before").alias("relative_change")
     )
 

@@ -1,96 +1,47 @@
-"""Upserting new loads into the current revenue table.
+"""The current revenue table, brought up to date with each set of new loads.
 
-The stored table keeps, per entity-month, the latest version's values and
-the set of load times seen (``versions``), so merging is exact whatever the
-arrival order: the newest load wins, an older one changes nothing, and a
-load seen twice is counted once.
+The stored table keeps every load of an entity-month, by year, and only grows.  Reading it
+resolves the loads: the newest wins, an older one changes no amount, and a load stored
+twice counts once, whatever the order of arrival.  That takes one aggregation, which
+combines the loads of an entity-month before they are shuffled.
 
-Rows are stored in cells of one year and one entity bucket; an update reads
-and rewrites only the cells its loads touch (see
-:class:`erario.sinks.versioned.VersionedTable`).  More buckets make a late
-revision cheaper to apply, at the price of more files per year.
+The table stores nothing of the entity registry; it is joined on reading, so a renamed
+state or a removed entity shows at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators.versions import latest_values
+from erario.operators.versions import latest_versions, load_versions
 from erario.schema import KEY, MEASURES
-from erario.sinks.versioned import VersionedTable
+from erario.sinks.appended import append_rows, read_rows
+from erario.sources.revenue import registry
 
-STORED = ["entity_id", "state", "period", *MEASURES, "loaded_at", "versions"]
+LOADS = f"entity_id bigint, period date, loaded_at timestamp, {', '.join(f'{c} decimal(22,2)' for c in MEASURES)}, yr int"
 
 
-def bucket_of(entity_id: Column | str = "entity_id", buckets: int = 1) -> Column:
-    """Entity bucket ``0 .. buckets-1`` as text."""
-    entity_id = F.col(entity_id) if isinstance(entity_id, str) else entity_id
-    return F.pmod(F.xxhash64(entity_id), F.lit(buckets)).cast("string")
+def unseen_loads(spark: SparkSession, folder: str, versions: DataFrame) -> DataFrame:
+    """The rows of ``versions`` that the table lacks or holds with other amounts."""
+    stored = read_rows(spark, folder, LOADS)
+    same = [versions[c] == stored[c] for c in KEY] + [versions[c].eqNullSafe(stored[c]) for c in ("loaded_at", *MEASURES)]
+    return versions.join(stored, same, "left_anti")
 
 
-def cell(period: Column | str = "period", entity_id: Column | str = "entity_id", buckets: int = 1) -> Column:
-    """Storage cell of an entity-month: ``yyyy-bucket``."""
-    period = F.col(period) if isinstance(period, str) else period
-    return F.concat(F.date_format(period, "yyyy"), F.lit("-"), bucket_of(entity_id, buckets))
+def add_loads(folder: str, versions: DataFrame) -> None:
+    """Add loads, one row per entity-month and load time."""
+    append_rows(versions.select(*KEY, "loaded_at", *MEASURES, F.year("period").alias("yr")), folder, "yr")
 
 
-def year_cells(years: Sequence[str], buckets: int = 1) -> list[str]:
-    """Every cell of the given years."""
-    return [f"{y}-{b}" for y in years for b in range(buckets)]
-
-
-def current_table(spark: SparkSession, root: str) -> VersionedTable:
-    """The stored current revenue table at ``root``, partitioned by cell."""
-    return VersionedTable(spark, root, "cell")
-
-
-def merge_versions(stored: DataFrame | None, new_versions: DataFrame) -> DataFrame:
-    """Merge stored current rows with new ``(entity_id, period, loaded_at)`` versions.
-
-    ``new_versions`` carries ``state`` and the ten measures.  Among equal
-    load times each column's greatest value wins, as in the batch computation.
-    """
-    fresh = new_versions.select(
-        "entity_id", "state", "period", *MEASURES, "loaded_at", F.array("loaded_at").alias("versions")
-    )
-    both = fresh if stored is None else stored.select(*STORED).unionByName(fresh)
-    merged = both.groupBy(*KEY).agg(
-        F.max("state").alias("state"),
-        *latest_values(MEASURES),
-        F.max("loaded_at").alias("loaded_at"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("versions"),
-    )
-    return merged.select(*STORED)
-
-
-def upsert_versions(table: VersionedTable, new_versions: DataFrame, seq: int, buckets: int = 1, writer: str = "") -> list[str]:
-    """Apply new versions as update ``seq`` of ``writer``; returns the touched cells.
-
-    Replaying an update already recorded changes nothing.  The touched cells
-    are collected (at most years x buckets values) so that reading the stored
-    cells prunes partitions statically.
-    """
-    new_versions = new_versions.withColumn("cell", cell(buckets=buckets))
-    touched = sorted(r.cell for r in new_versions.select("cell").distinct().collect())
-    if not touched:
-        return touched
-    stored = table.read(touched)
-    merged = merge_versions(stored, new_versions.drop("cell")).withColumn("cell", cell(buckets=buckets))
-    table.write(merged, seq, touched, writer)
-    return touched
-
-
-def read_current_rows(stored: DataFrame) -> DataFrame:
-    """Stored rows in the shape of the batch current revenue table."""
-    return stored.select(
-        "entity_id", "state", "period", *MEASURES, "loaded_at", F.size("versions").cast("int").alias("n_versions")
+def read_current(spark: SparkSession, folder: str, entities: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
+    """The latest load of every registered entity's months (of ``years``), with the registry's state."""
+    loads = read_rows(spark, folder, LOADS)
+    if years is not None:
+        loads = loads.filter(F.col("yr").isin(list(years)))
+    latest = latest_versions(load_versions(loads, KEY, MEASURES), KEY, MEASURES)
+    return latest.join(registry(entities), "entity_id").select(
+        "entity_id", F.col("_registry_state").alias("state"), "period", *MEASURES, "loaded_at", "n_versions"
     )
-
-
-def read_current(table: VersionedTable) -> DataFrame | None:
-    """The stored table in the shape of the batch current revenue table."""
-    stored = table.read()
-    return None if stored is None else read_current_rows(stored)

@@ -1,9 +1,9 @@
 """Streaming list of revisions that move an entity-month's total.
 
-Each micro-batch adds its loads to a table of versions and recomputes the
-alerts of the storage cells it touched, so a load that arrives late between
-two others corrects the list.  Both tables skip a replayed batch, so a stop
-and restart neither loses an alert nor repeats one.
+Each micro-batch adds its loads to the loads seen so far and compares those of the
+entity-months it touched again, so a load that arrives late between two others corrects
+the list.  A repeated batch changes nothing, so a stop and restart neither loses an alert
+nor repeats one.
 """
 
 from __future__ import annotations
@@ -14,47 +14,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from erario.operators.versions import load_versions
-from erario.plans.panel import revision_steps, sheet_rows
+from erario.operators.versions import latest_rows, load_versions
+from erario.plans.panel import revision_steps, sheet_versions, version_steps
 from erario.schema import KEY
-from erario.sinks.upsert import cell
-from erario.sinks.versioned import VersionedTable
+from erario.sinks.appended import append_rows, read_rows
+
+LOADS = "entity_id bigint, period date, loaded_at timestamp, total decimal(22,2), yr int"
+STEPS = (
+    "entity_id bigint, period date, loaded_at timestamp, total_before decimal(22,2), total decimal(22,2), "
+    "written_at timestamp, yr int"
+)
 
 
 class AlertTables:
-    """The versions seen so far and the alerts they raise, both stored by year and entity bucket."""
+    """The folder of the loads seen so far and the steps between them."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 1):
-        self.buckets = buckets
-        self.versions = VersionedTable(spark, f"{root.rstrip('/')}/versions", "cell")
-        self.alerts = VersionedTable(spark, f"{root.rstrip('/')}/alerts", "cell")
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
 
 
-def apply_batch(tables: AlertTables, rows: DataFrame, entities: DataFrame, fraction: Decimal, seq: int, writer: str = "") -> None:
-    """Add one batch of loads and refresh the alerts of the cells it touches."""
-    where = cell(buckets=tables.buckets)
-    rows = rows.persist()
+def apply_batch(tables: AlertTables, rows: DataFrame, entities: DataFrame) -> None:
+    """Add one batch of loads and compare the loads of the entity-months it touches again."""
+    known = sheet_versions(rows, values=["total"]).join(entities.select("entity_id"), "entity_id", "left_semi")
+    fresh = known.withColumn("yr", F.year("period")).persist()
     try:
-        known = sheet_rows(rows, values=["total"]).join(entities.select("entity_id"), "entity_id", "left_semi")
-        touched = sorted(r.cell for r in known.select(where.alias("cell")).distinct().collect())
-        if not touched:
-            return
-        stored = tables.versions.read(touched)
-        loads = known if stored is None else known.unionByName(stored.drop("cell"))
-        tables.versions.write(load_versions(loads, KEY, ["total"]).withColumn("cell", where), seq, touched, writer)
-        steps = revision_steps(tables.versions.read(touched), fraction)
-        tables.alerts.write(steps.withColumn("cell", where), seq, touched, writer)
+        append_rows(fresh, f"{tables.root}/loads", "yr")
+        loads = read_rows(tables.spark, f"{tables.root}/loads", LOADS).join(fresh.select("yr", *KEY), ["yr", *KEY], "left_semi")
+        steps = version_steps(load_versions(loads, KEY, ["total"]))
+        steps = steps.withColumns({"written_at": F.current_timestamp(), "yr": F.year("period")})
+        append_rows(steps, f"{tables.root}/steps", "yr")
     finally:
-        rows.unpersist()
+        fresh.unpersist()
 
 
 def start_alert_stream(
-    stream: DataFrame, entities: DataFrame, tables: AlertTables, checkpoint: str, fraction: Decimal
+    stream: DataFrame, entities: DataFrame, tables: AlertTables, checkpoint: str
 ) -> StreamingQuery:
     """Process the loads that have landed, then stop."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(tables, batch, entities, fraction, int(batch_id), writer=checkpoint)
+        apply_batch(tables, batch, entities)
 
     return (
         stream.writeStream.foreachBatch(each_batch)
@@ -64,6 +64,8 @@ def start_alert_stream(
     )
 
 
-def read_alerts(tables: AlertTables) -> DataFrame | None:
-    alerts = tables.alerts.read()
-    return None if alerts is None else alerts.drop("cell")
+def read_alerts(tables: AlertTables, fraction: Decimal) -> DataFrame:
+    """Loads that moved an entity-month's total by more than ``fraction`` of the load before."""
+    stored = read_rows(tables.spark, f"{tables.root}/steps", STEPS)
+    steps = latest_rows(stored, [*KEY, "loaded_at"], ["total_before", "total"], "written_at")
+    return revision_steps(steps, fraction)

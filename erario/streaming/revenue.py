@@ -1,39 +1,34 @@
 """Streaming upsert of revenue loads and the tables derived from them.
 
 Loads arrive as Parquet files in a folder, in any order and batch size.
-Each micro-batch (``foreachBatch``) splits valid rows from rejects, collapses
-repeats into load versions and upserts them into the current table; derived
-tables (state-month totals, the per-entity quarterly index) are recomputed
-only for the months or entity buckets the batch touched.  Every write is
-keyed by the checkpoint and micro-batch id and skipped when already recorded, and progress
-is checkpointed by the stream, so a stop and restart at any point loses no
-load and counts none twice.
+Each micro-batch (``foreachBatch``) sets rejects aside and adds its loads to the
+current table; state-month totals and the quarterly index per entity are computed
+again for the years or entities that the batch touched.  All tables only grow, and
+readers keep the newest rows.  Every write can be repeated and the stream's checkpoint
+holds the progress, so a stop and restart at any point loses no load and counts none twice.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from erario.functions.numeric import strict_sum
+from erario.functions.periods import month_from_parts
+from erario.operators.versions import latest_rows
 from erario.plans import analyses
-from erario.plans.panel import apply_swap, known_versions
+from erario.plans.panel import apply_swap, sheet_versions
 from erario.presets import INDEX_AFTER, SWAP_CORRECTIONS
 from erario.schema import MONEY_SUM, SHEET_DDL
-from erario.sinks.upsert import (
-    bucket_of,
-    current_table,
-    read_current,
-    read_current_rows,
-    upsert_versions,
-    year_cells,
-)
-from erario.sinks.versioned import VersionedTable
+from erario.session import name_key
+from erario.sinks.appended import append_rows, read_rows
+from erario.sinks.upsert import add_loads, read_current
 from erario.sources.revenue import revenue_rejects, valid_month
-from erario.functions.periods import month_from_parts
+
+TOTALS = f"state string, period date, icms {MONEY_SUM.simpleString()}, total {MONEY_SUM.simpleString()}, n_entities bigint, written_at timestamp, yr int"
+INDEX = "entity_id bigint, quarter date, tax string, tax_order int, index_value double, base_quarter date, n_months int, written_at timestamp"
+
 
 def sheet_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Revenue loads arriving as Parquet files under ``folder``."""
@@ -53,21 +48,15 @@ def state_month_totals(current: DataFrame) -> DataFrame:
 
 
 class RevenueTables:
-    """Folders of the tables the revenue stream maintains.
+    """The folder of the tables that the revenue stream maintains."""
 
-    ``buckets`` spreads entities over storage cells (year x bucket); choose it
-    so one cell is about one task's worth of data.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 1):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.current = current_table(spark, f"{self.root}/current")
-        self.rejects = VersionedTable(spark, f"{self.root}/rejects", "seq")
-        self.totals = VersionedTable(spark, f"{self.root}/state_month_totals", "yr")
-        self.index = VersionedTable(spark, f"{self.root}/nominal_index", "bucket")
-        self.late = VersionedTable(spark, f"{self.root}/late_loads", "seq")
+
+    def current(self, entities: DataFrame, years: list[int] | None = None) -> DataFrame:
+        """The latest load of every registered entity's months."""
+        return read_current(self.spark, f"{self.root}/loads", entities, years)
 
 
 def days_late() -> Column:
@@ -77,56 +66,48 @@ def days_late() -> Column:
 
 def apply_batch(tables: RevenueTables, rows: DataFrame, entities: DataFrame, seq: int,
                 totals: bool = False, index: bool = False, max_days_late: int | None = None, writer: str = "") -> None:
-    """Apply one batch of loads to the stored tables (idempotent in ``writer`` and ``seq``).
+    """Apply batch ``seq`` of ``writer`` to the stored tables; applying it again changes nothing.
 
     With ``max_days_late``, valid-month loads that arrived later than that
     after their month closed are set aside in the late table and change
     nothing else.
     """
-    # Rejects and late loads of every batch are partitions of their own.
-    own = f"{hashlib.md5(writer.encode()).hexdigest()[:12]}-{seq}"
+    origin = {"batch": F.lit(f"{name_key(writer)}-{seq}"), "written_at": F.current_timestamp()}
     rows = rows.persist()
     try:
+        accepted = rows
         if max_days_late is not None:
             late = F.coalesce(valid_month() & (days_late() > max_days_late), F.lit(False))
-            aside = rows.filter(late).withColumn("days_late", days_late()).withColumn("seq", F.lit(own))
-            tables.late.write(aside, seq, [own], writer)
-            rows = rows.filter(~late)
-        rejects = revenue_rejects(rows, entities).withColumn("seq", F.lit(own))
-        tables.rejects.write(rejects, seq, [own], writer)
-        touched = upsert_versions(tables.current, known_versions(rows, entities), seq, tables.buckets, writer)
-        if totals and touched:
-            refresh_totals(tables, touched, seq, writer)
-        if index and touched:
-            refresh_index(tables, touched, seq, writer)
+            aside = rows.filter(late).withColumn("days_late", days_late())
+            append_rows(aside.withColumns(origin), f"{tables.root}/late_loads", "batch")
+            accepted = rows.filter(~late)
+        append_rows(revenue_rejects(accepted, entities).withColumns(origin), f"{tables.root}/rejects", "batch")
+        add_loads(f"{tables.root}/loads", sheet_versions(accepted))
+        if totals:
+            refresh_totals(tables, entities, accepted)
+        if index:
+            refresh_index(tables, entities, accepted)
     finally:
         rows.unpersist()
 
 
-def refresh_totals(tables: RevenueTables, touched: list[str], seq: int, writer: str = "") -> None:
-    """Recompute state-month totals for every year the batch touched."""
-    years = sorted({c.split("-")[0] for c in touched})
-    stored = tables.current.read(year_cells(years, tables.buckets))
-    sums = state_month_totals(read_current_rows(stored)).withColumn("yr", F.date_format("period", "yyyy"))
-    tables.totals.write(sums, seq, years, writer)
+def refresh_totals(tables: RevenueTables, entities: DataFrame, rows: DataFrame) -> None:
+    """Compute the state-month totals of every year that ``rows`` touch again."""
+    years = [r.yr for r in rows.filter(valid_month()).select("yr").distinct().collect()]
+    sums = state_month_totals(tables.current(entities, years))
+    sums = sums.withColumns({"written_at": F.current_timestamp(), "yr": F.year("period")})
+    append_rows(sums, f"{tables.root}/state_month_totals", "yr")
 
 
-def refresh_index(tables: RevenueTables, touched: list[str], seq: int, writer: str = "") -> None:
-    """Recompute the quarterly index for every entity bucket the batch touched.
+def refresh_index(tables: RevenueTables, entities: DataFrame, rows: DataFrame) -> None:
+    """Compute the quarterly index of every entity in ``rows`` again.
 
-    An index depends on the whole series (its base is the first quarter), so
-    a touched bucket is recomputed from the stored cells of its index years;
-    other buckets are kept.
+    An index depends on the entity's whole series, as its base is the first quarter.
     """
-    buckets = sorted({c.split("-")[1] for c in touched})
-    first_year = str(INDEX_AFTER.year + 1)
-    stored = tables.current.read()
-    cell_year = F.substring_index("cell", "-", 1)
-    cell_bucket = F.substring_index("cell", "-", -1)
-    stored = stored.filter((cell_year >= F.lit(first_year)) & cell_bucket.isin(buckets))
-    panel = apply_swap(read_current_rows(stored), SWAP_CORRECTIONS)
-    result = analyses.nominal_index(panel, INDEX_AFTER).withColumn("bucket", bucket_of(buckets=tables.buckets))
-    tables.index.write(result, seq, buckets, writer)
+    touched = entities.join(rows.select("entity_id"), "entity_id", "left_semi")
+    panel = apply_swap(tables.current(touched), SWAP_CORRECTIONS)
+    result = analyses.nominal_index(panel, INDEX_AFTER).withColumn("written_at", F.current_timestamp())
+    append_rows(result, f"{tables.root}/nominal_index")
 
 
 def start_revenue_stream(
@@ -150,25 +131,28 @@ def start_revenue_stream(
     return writer.start()
 
 
-def read_index(tables: RevenueTables) -> DataFrame | None:
-    index = tables.index.read()
-    if index is None:
-        return None
-    return index.select("entity_id", "quarter", "tax", "tax_order", "index_value", "base_quarter", "n_months")
+def read_index(tables: RevenueTables) -> DataFrame:
+    stored = read_rows(tables.spark, f"{tables.root}/nominal_index", INDEX)
+    key, values = ["entity_id", "quarter", "tax"], ["tax_order", "index_value", "base_quarter", "n_months"]
+    return latest_rows(stored, key, values, "written_at").drop("written_at")
+
+
+def read_totals(tables: RevenueTables) -> DataFrame:
+    stored = read_rows(tables.spark, f"{tables.root}/state_month_totals", TOTALS)
+    return latest_rows(stored, ["state", "period"], ["icms", "total", "n_entities"], "written_at").drop("written_at")
 
 
-def read_totals(tables: RevenueTables) -> DataFrame | None:
-    totals = tables.totals.read()
-    if totals is None:
-        return None
-    return totals.select("state", "period", "icms", "total", "n_entities")
+def _written_once(rows: DataFrame) -> DataFrame:
+    """Rows set aside, without those of a batch that was written again later."""
+    last = rows.groupBy("batch").agg(F.max("written_at").alias("written_at"))
+    return rows.join(last, ["batch", "written_at"], "left_semi").drop("batch", "written_at")
 
 
-def read_rejects(tables: RevenueTables) -> DataFrame | None:
-    rejects = tables.rejects.read()
-    return None if rejects is None else rejects.drop("seq")
+def read_rejects(tables: RevenueTables) -> DataFrame:
+    schema = f"{SHEET_DDL}, reason string, written_at timestamp, batch string"
+    return _written_once(read_rows(tables.spark, f"{tables.root}/rejects", schema))
 
 
-def read_late(tables: RevenueTables) -> DataFrame | None:
-    late = tables.late.read()
-    return None if late is None else late.drop("seq")
+def read_late(tables: RevenueTables) -> DataFrame:
+    schema = f"{SHEET_DDL}, days_late int, written_at timestamp, batch string"
+    return _written_once(read_rows(tables.spark, f"{tables.root}/late_loads", schema))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from erario import jobs
 from erario.operators.versions import latest_rows, latest_versions, load_versions
 from erario.plans.forecast import revenue_forecast
-from erario.plans.panel import revision_steps
+from erario.plans.panel import revision_steps, version_steps
 from erario.plans.workbook_load import load_workbooks
 from erario.schema import MEASURES
 from tests.compare import assert_same_rows, rows_of_spark
@@ -45,13 +45,27 @@ def test_rerun_of_current_revenue_upserts(spark, folder):
     assert {k: v for k, v in second.items() if k[1] != month} == {k: v for k, v in first.items() if k[1] != month}
 
 
+def test_current_revenue_follows_the_registry_and_writes_only_new_loads(spark, folder):
+    before = jobs.current_revenue(spark, folder)
+    files = set(before.inputFiles())
+    registered = entities(spark)
+    gone = registered.agg(F.max("entity_id")).first()[0]
+    renamed = registered.filter(F.col("entity_id") != gone).withColumn("state", F.lit("Another"))
+    renamed.write.mode("overwrite").parquet(f"{folder}/tax_entities.parquet")
+    after = jobs.current_revenue(spark, folder)
+    assert [f for f in files if "current" in f]
+    assert {f for f in after.inputFiles() if "current" in f} == {f for f in files if "current" in f}
+    assert {r.state for r in after.collect()} == {"Another"}
+    assert gone not in {r.entity_id for r in after.collect()}
+
+
 def test_revision_steps(spark):
     rows = [(1, 1, "100"), (1, 2, "105"), (1, 3, "111"), (1, 4, None), (1, 5, None), (1, 6, "0"), (1, 7, "1"), (2, 1, "5")]
     versions = spark.createDataFrame(
         [(e, dt.date(2020, 1, 1), dt.datetime(2020, 2, d), t and Decimal(t)) for e, d, t in rows],
         "entity_id bigint, period date, loaded_at timestamp, total decimal(22,2)",
     )
-    found = {r.loaded_at.day: r.relative_change for r in revision_steps(versions, Decimal("0.05")).collect()}
+    found = {r.loaded_at.day: r.relative_change for r in revision_steps(version_steps(versions), Decimal("0.05")).collect()}
     # A change of exactly 5% is no alert; a total that appears or disappears is one.
     assert found == {3: pytest.approx(6 / 105), 4: None, 6: None, 7: None}
 

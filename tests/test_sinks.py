@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from erario import jobs
 from erario.plans import panel
 from erario.sinks.snapshots import publish, read_published
-from erario.sinks.upsert import current_table, read_current, upsert_versions
+from erario.sinks.upsert import add_loads, read_current, unseen_loads
 from erario.sources.tables import read_table
-from erario.plans.panel import known_versions
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -43,14 +42,14 @@ def test_rerun_with_new_loads_upserts(spark, data_dir, scratch):
     folder = f"{data_dir}/odd"
     sheet = read_table(spark, folder, "revenue_sheet")
     ents = read_table(spark, folder, "tax_entities")
-    table = current_table(spark, f"{scratch}/current")
     cutoff = sheet.select(F.expr("percentile_approx(loaded_at, 0.5)").alias("t")).first().t
     older = sheet.filter(F.col("loaded_at") <= F.lit(cutoff))
-    upsert_versions(table, known_versions(older, ents), 0)
+    add_loads(f"{scratch}/t", panel.sheet_versions(older))
     # Everything again, older loads included: newer versions replace, older change nothing.
-    upsert_versions(table, known_versions(sheet, ents), 1)
+    add_loads(f"{scratch}/t", panel.sheet_versions(sheet))
+    assert unseen_loads(spark, f"{scratch}/t", panel.sheet_versions(sheet)).count() == 0
     expected = panel.current_versions(sheet, ents)
-    got = read_current(table)
+    got = read_current(spark, f"{scratch}/t", ents)
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected.select(*got.columns)), "upsert")
 
 

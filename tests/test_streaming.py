@@ -48,7 +48,7 @@ def test_revenue_stream_restart_matches_batch(spark, folder, scratch):
         q = rstream.start_revenue_stream(stream, entities, tables, f"{scratch}/ckpt", totals=True, index=True)
         q.awaitTermination()
 
-    current = rstream.read_current(tables.current)
+    current = tables.current(entities)
     expected = panel.current_versions(sheet, entities)
     assert_same_rows(rows_of_spark(current), rows_of_spark(expected.select(*current.columns)), "current")
 
@@ -72,12 +72,14 @@ def test_replayed_batch_changes_nothing(spark, folder, scratch):
     first, second = sheet.randomSplit([0.5, 0.5], seed=3)
     rstream.apply_batch(tables, first, entities, 0)
     rstream.apply_batch(tables, second, entities, 1)
-    before = rows_of_spark(rstream.read_current(tables.current))
+    before = rows_of_spark(tables.current(entities))
+    rejects = rows_of_spark(rstream.read_rejects(tables))
     rstream.apply_batch(tables, second, entities, 1)
-    assert_same_rows(rows_of_spark(rstream.read_current(tables.current)), before, "replay")
+    assert_same_rows(rows_of_spark(rstream.read_rejects(tables)), rejects, "rejects of a replay")
+    assert_same_rows(rows_of_spark(tables.current(entities)), before, "replay")
     # Re-sending old loads as a new batch changes values not at all.
     rstream.apply_batch(tables, first, entities, 2)
-    assert_same_rows(rows_of_spark(rstream.read_current(tables.current)), before, "old loads again")
+    assert_same_rows(rows_of_spark(tables.current(entities)), before, "old loads again")
 
 
 def test_workbook_stream_matches_batch(spark, folder, scratch):

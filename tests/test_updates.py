@@ -2,44 +2,65 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
+from erario.sinks.appended import append_rows, read_rows
 from erario.sinks.snapshots import publish, read_published
-from erario.sinks.versioned import VersionedTable
+from erario.streaming import alerts
+from tests.fixtures import entities, sheet, sheet_row
 
 
 def rows(spark, pairs):
     return spark.createDataFrame(pairs, "part string, value int")
 
 
-def content(table):
-    return sorted((r["part"], r["value"]) for r in table.read().collect())
-
-
-def test_another_writer_counting_from_zero_loses_nothing(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/t", "part")
-    assert table.read() is None
-    assert table.write(rows(spark, [("a", 1), ("b", 2)]), 7, ["a", "b"], "first")
-    assert not table.write(rows(spark, [("a", 9)]), 7, ["a"], "first")
-    assert table.write(rows(spark, [("a", 3)]), 0, ["a"], "second")
-    assert content(table) == [("a", 3), ("b", 2)]
-    assert table.read(["z"]) is None
+def test_appended_tables_are_readable_from_the_start(spark, scratch):
+    def content():
+        return sorted((r["part"], r["value"]) for r in read_rows(spark, f"{scratch}/t", "value int, part string").collect())
 
+    assert content() == []
+    append_rows(rows(spark, []), f"{scratch}/t", "part")
+    assert content() == []
+    append_rows(rows(spark, [("a", 1), ("b", 2)]), f"{scratch}/t", "part")
+    append_rows(rows(spark, [("a", 3)]), f"{scratch}/t", "part")
+    assert content() == [("a", 1), ("a", 3), ("b", 2)]
 
-def test_update_without_rows_is_readable(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/t", "part")
-    assert table.write(rows(spark, []), 0, ["0"])
-    assert table.read().columns == ["value", "part"] and content(table) == []
 
-
-def test_large_partition_value_is_written_by_several_tasks(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/t", "part")
+def test_large_partition_is_written_by_several_tasks(spark, scratch):
     before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     try:
-        table.write(spark.range(200_000).repartition(8).selectExpr("'a' as part", "int(id) as value"), 0, ["a"])
+        append_rows(spark.range(200_000).repartition(8).selectExpr("'a' as part", "int(id) as value"), f"{scratch}/t", "part")
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
-    assert len([f for f in table.read().inputFiles() if "part=a" in f]) > 1
-    assert table.read().count() == 200_000
+    table = spark.read.parquet(f"{scratch}/t")
+    assert len(table.inputFiles()) > 1 and table.count() == 200_000
+
+
+def alert_days(spark, tables):
+    return sorted(r.loaded_at.day for r in alerts.read_alerts(tables, Decimal("0.05")).collect())
+
+
+def test_late_load_corrects_the_alerts(spark, scratch):
+    """The loads are made up for the test."""
+    tables = alerts.AlertTables(spark, scratch)
+
+    def arrive(day, total):
+        loaded = dt.datetime(2020, 2, day)
+        batch = sheet(spark, [sheet_row("X", 2020, 1, [total] * 10, loaded_at=loaded)])
+        alerts.apply_batch(tables, batch, entities(spark))
+
+    assert alert_days(spark, tables) == []
+    arrive(1, 100)
+    arrive(9, 108)
+    assert alert_days(spark, tables) == [9]
+    # Between the two, so neither step passes 5% any more.
+    arrive(5, 104)
+    assert alert_days(spark, tables) == []
+    arrive(5, 104)
+    arrive(12, 200)
+    assert alert_days(spark, tables) == [12]
 
 
 def test_empty_publication_replaces_a_full_one(spark, scratch):
