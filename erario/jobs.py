@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from erario import presets
 from erario.functions.periods import month_from_parts
-from erario.plans import analyses, breaks, bulletin, concentration, figures, forecast, outliers, panel, quality, real, workbook_diff, workbook_load
+from erario.plans import analyses, breaks, bulletin, concentration, cube, figures, forecast, outliers, panel, quality, real, workbook_diff, workbook_load
 from erario.session import name_key, published_folder, work_folder
 from erario.sinks.snapshots import publish, read_published
 from erario.sinks.upsert import add_loads, read_current, unseen_loads
@@ -181,6 +181,11 @@ def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return concentration.revenue_concentration(annual_revenue(spark, folder))
 
 
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by state, kind of entity, year and quarter, with every coarser level."""
+    return cube.revenue_cube(_panel(spark, folder), _entities(spark, folder))
+
+
 def quarterly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.quarterly_revenue(_panel(spark, folder))
 

@@ -209,6 +209,22 @@ GROUP BY p.state, e.kind, year(p.period)
 )
 
 
+REVENUE_CUBE_SQL = (
+    _with(PANEL_CTE)
+    + """, months AS (
+  SELECT p.state, e.kind, CAST(year(p.period) AS INTEGER) AS yr, CAST(quarter(p.period) AS INTEGER) AS quarter, p.icms, p.total
+  FROM panel p JOIN tax_entities e ON e.entity_id = p.entity_id
+)
+SELECT CASE WHEN grouping(state) + grouping(kind) = 0 THEN 'state and kind' WHEN grouping(state) = 0 THEN 'state'
+            WHEN grouping(kind) = 0 THEN 'kind' ELSE 'all' END AS place,
+       CASE WHEN grouping(quarter) = 0 THEN 'quarter' WHEN grouping(yr) = 0 THEN 'year' ELSE 'all' END AS span,
+       state, kind, yr, quarter, CAST(sum(icms) AS DECIMAL(38,2)) AS icms, CAST(sum(total) AS DECIMAL(38,2)) AS total,
+       count(*) AS n_months, count(*) - count(total) AS n_missing
+FROM months GROUP BY CUBE (state, kind), ROLLUP (yr, quarter)
+"""
+)
+
+
 def _change(source: str, order: str, cols, tail: str = "") -> str:
     lags = ", ".join(
         f"CAST({c} - lag({c}) OVER w AS DOUBLE) / NULLIF(CAST(lag({c}) OVER w AS DOUBLE), 0) AS {c}" for c in cols
