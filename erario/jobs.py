@@ -456,7 +456,7 @@ def write_report_tables(spark: SparkSession, folder: str) -> DataFrame:
     panel_path = f"{work_folder(spark, 'report_tables')}/panel"
     clean = bulletin.clean_panel_table(_sheet(spark, folder), entities, panel_path)
     sections = bulletin.report_sections(clean, entities, _prices(spark, folder), _lines(spark, folder))
-    return bulletin.write_sections(spark, sections, entities, published_folder(spark, "report_tables"))
+    return bulletin.write_sections(spark, sections, entities, f"{published_folder(spark, 'report_tables')}/{name_key(folder)}")
 
 
 def fiscal_bulletin(spark: SparkSession, folder: str) -> DataFrame:
@@ -465,7 +465,7 @@ def fiscal_bulletin(spark: SparkSession, folder: str) -> DataFrame:
     panel_path = f"{work_folder(spark, 'fiscal_bulletin')}/panel"
     clean = bulletin.clean_panel_table(_sheet(spark, folder), entities, panel_path)
     sections = bulletin.bulletin_sections(clean, entities, _prices(spark, folder), _lines(spark, folder))
-    return bulletin.write_sections(spark, sections, entities, published_folder(spark, "fiscal_bulletin"))
+    return bulletin.write_sections(spark, sections, entities, f"{published_folder(spark, 'fiscal_bulletin')}/{name_key(folder)}")
 
 
 def state_bulletin(spark: SparkSession, folder: str, state: str = presets.BULLETIN_STATE) -> DataFrame:

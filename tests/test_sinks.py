@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from erario import jobs
 from erario.plans import panel
+from erario.session import name_key, published_folder
 from erario.sinks.snapshots import publish, read_published
 from erario.sinks.upsert import add_loads, read_current, unseen_loads
 from erario.sources.tables import read_table
@@ -28,6 +31,14 @@ def test_report_tables_read_back_equal_query_rows(spark, data_dir):
     assert counts["real_index"] == jobs.real_index(spark, folder).count()
 
 
+def test_reports_of_two_folders_stay_apart(spark, data_dir):
+    folders = [f"{data_dir}/odd", f"{data_dir}/sf0.001"]
+    for folder in folders:
+        jobs.write_report_tables(spark, folder).collect()
+    published = {p.name for p in Path(published_folder(spark, "report_tables")).iterdir()}
+    assert published >= {name_key(folder) for folder in folders}
+
+
 def test_published_section_round_trip(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     section = jobs.nominal_index(spark, folder)
