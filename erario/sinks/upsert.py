@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators.versions import latest_versions, load_versions
+from erario.operators.versions import latest_rows, latest_versions, load_versions
 from erario.schema import KEY, MEASURES
 from erario.sinks.appended import append_rows, read_rows
 from erario.sources.revenue import registry
@@ -36,12 +36,24 @@ def add_loads(folder: str, versions: DataFrame) -> None:
     append_rows(versions.select(*KEY, "loaded_at", *MEASURES, F.year("period").alias("yr")), folder, "yr")
 
 
+def _stored_loads(spark: SparkSession, folder: str, years: Sequence[int] | None) -> DataFrame:
+    loads = read_rows(spark, folder, LOADS)
+    return loads if years is None else loads.filter(F.col("yr").isin(list(years)))
+
+
 def read_current(spark: SparkSession, folder: str, entities: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
     """The latest load of every registered entity's months (of ``years``), with the registry's state."""
-    loads = read_rows(spark, folder, LOADS)
-    if years is not None:
-        loads = loads.filter(F.col("yr").isin(list(years)))
-    latest = latest_versions(load_versions(loads, KEY, MEASURES), KEY, MEASURES)
+    latest = latest_versions(load_versions(_stored_loads(spark, folder, years), KEY, MEASURES), KEY, MEASURES)
     return latest.join(registry(entities), "entity_id").select(
         "entity_id", F.col("_registry_state").alias("state"), "period", *MEASURES, "loaded_at", "n_versions"
     )
+
+
+def read_amounts(
+    spark: SparkSession, folder: str, entities: DataFrame, values: Sequence[str], years: Sequence[int] | None = None
+) -> DataFrame:
+    """The money columns ``values`` of :func:`read_current`; only these are read and shuffled, and only once."""
+    latest = latest_rows(_stored_loads(spark, folder, years), KEY, values)
+    return latest.join(registry(entities), "entity_id").select(
+        "entity_id", F.col("_registry_state").alias("state"), "period", *values
+    )

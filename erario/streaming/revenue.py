@@ -23,7 +23,7 @@ from erario.presets import INDEX_AFTER, SWAP_CORRECTIONS
 from erario.schema import MONEY_SUM, SHEET_DDL
 from erario.session import name_key
 from erario.sinks.appended import append_rows, read_rows
-from erario.sinks.upsert import add_loads, read_current
+from erario.sinks.upsert import add_loads, read_amounts, read_current
 from erario.sources.revenue import revenue_rejects, valid_month
 
 TOTALS = f"state string, period date, icms {MONEY_SUM.simpleString()}, total {MONEY_SUM.simpleString()}, n_entities bigint, written_at timestamp, yr int"
@@ -58,6 +58,10 @@ class RevenueTables:
         """The latest load of every registered entity's months."""
         return read_current(self.spark, f"{self.root}/loads", entities, years)
 
+    def amounts(self, entities: DataFrame, values: list[str], years: list[int] | None = None) -> DataFrame:
+        """Some money columns of the latest loads."""
+        return read_amounts(self.spark, f"{self.root}/loads", entities, values, years)
+
 
 def days_late() -> Column:
     """Days from the close of a row's revenue month to the day it was loaded."""
@@ -94,7 +98,7 @@ def apply_batch(tables: RevenueTables, rows: DataFrame, entities: DataFrame, seq
 def refresh_totals(tables: RevenueTables, entities: DataFrame, rows: DataFrame) -> None:
     """Compute the state-month totals of every year that ``rows`` touch again."""
     years = [r.yr for r in rows.filter(valid_month()).select("yr").distinct().collect()]
-    sums = state_month_totals(tables.current(entities, years))
+    sums = state_month_totals(tables.amounts(entities, ["icms", "total"], years))
     sums = sums.withColumns({"written_at": F.current_timestamp(), "yr": F.year("period")})
     append_rows(sums, f"{tables.root}/state_month_totals", "yr")
 

@@ -82,6 +82,18 @@ def test_replayed_batch_changes_nothing(spark, folder, scratch):
     assert_same_rows(rows_of_spark(tables.current(entities)), before, "old loads again")
 
 
+def test_derived_tables_shuffle_only_their_amounts(spark, folder, scratch):
+    """State-month totals need two of the ten amounts, and the latest load in one aggregation."""
+    entities = read_table(spark, folder, "tax_entities")
+    tables = rstream.RevenueTables(spark, scratch)
+    rstream.apply_batch(tables, read_table(spark, folder, "revenue_sheet"), entities, 0)
+    got = tables.amounts(entities, ["icms", "total"])
+    current = tables.current(entities)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(current.select(*got.columns)), "amounts")
+    plan = tables.amounts(entities, ["icms", "total"])._jdf.queryExecution().executedPlan().toString()
+    assert "sec_fuels" not in plan and plan.count("Exchange hashpartitioning(entity_id") == 1
+
+
 def test_workbook_stream_matches_batch(spark, folder, scratch):
     files = read_table(spark, folder, "sheet_files")
     lines = read_table(spark, folder, "revenue_lines")
