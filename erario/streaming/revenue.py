@@ -20,7 +20,7 @@ from erario.operators.versions import latest_rows
 from erario.plans import analyses
 from erario.plans.panel import apply_swap, sheet_versions
 from erario.presets import INDEX_AFTER, SWAP_CORRECTIONS
-from erario.schema import MONEY_SUM, SHEET_DDL
+from erario.schema import INDEX_TAXES, MONEY_SUM, SHEET_DDL
 from erario.session import name_key
 from erario.sinks.appended import append_rows, read_rows
 from erario.sinks.upsert import add_loads, read_amounts, read_current
@@ -105,7 +105,7 @@ def refresh_index(tables: RevenueTables, entities: DataFrame, rows: DataFrame) -
     An index depends on the entity's whole series, as its base is the first quarter.
     """
     touched = entities.join(rows.select("entity_id"), "entity_id", "left_semi")
-    panel = apply_swap(tables.current(touched), SWAP_CORRECTIONS)
+    panel = apply_swap(tables.amounts(touched, INDEX_TAXES), SWAP_CORRECTIONS)
     result = analyses.nominal_index(panel, INDEX_AFTER).withColumn("written_at", F.current_timestamp())
     append_rows(result, f"{tables.root}/nominal_index")
 
