@@ -32,7 +32,7 @@ _CONTROL = "\x1c\x1d\x1e\x1f"
 #: Tokenizers order combining marks by an older Unicode table than Python does.
 _MARK = regex.compile(r"\p{M}")
 _COMPOSED = normalizers.NFC()
-#: A Python worker keeps up to about twice this many encoded words, none longer than the second number.
+#: A task keeps up to about twice this many encoded words, none longer than the second number.
 _CACHE_WORDS = 250_000
 _CACHE_CHARS = 64
 
@@ -176,6 +176,10 @@ class WordBpe:
             ids += self._encode_chunks(part.split() if not any(c in part for c in _CONTROL) else regex.split(r"\s+", part))
         return ids, self.decode(ids)
 
+    def forget_words(self) -> None:
+        """Free the memory of the words met so far."""
+        self.words, self.older = {}, {}
+
     def decode(self, ids: list[int]) -> str:
         """The tokens' names joined by blanks, as for any file that names no decoder."""
         return " ".join(map(self.names.__getitem__, ids))
@@ -197,14 +201,18 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(content.value)
-        for batch in batches:
-            for first in range(0, len(batch), 256):
-                texts = batch.column(1).slice(first, 256).to_pylist()
-                ids, decoded = zip(*[bpe.encode(t or "") for t in texts])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, 256), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())],
-                    ["id", "ids", "decoded"],
-                )
+        try:
+            for batch in batches:
+                for first in range(0, len(batch), 256):
+                    texts = batch.column(1).slice(first, 256).to_pylist()
+                    ids, decoded = zip(*[bpe.encode(t or "") for t in texts])
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(first, 256), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())],
+                        ["id", "ids", "decoded"],
+                    )
+        finally:
+            # The worker lives on and may serve other jobs next.
+            bpe.forget_words()
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(of, "id long, ids array<int>, decoded string")

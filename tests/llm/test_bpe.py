@@ -2,6 +2,7 @@ import os
 import random
 import unicodedata
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -48,3 +49,18 @@ def test_documents(spark, tokenizer_file, reference):
     rows = bpe.encode(documents(spark, texts), tokenizer_file).collect()
     assert {r["id"]: (r["ids"], r["decoded"]) for r in rows} == {i: reference(t) for i, t in texts.items()}
     assert bpe.encode(documents(spark, {}), tokenizer_file).count() == 0
+
+
+def test_idle_workers_hold_no_words(spark, tokenizer_file):
+    """Python workers outlive a job; what they still held counted against the memory of later ones."""
+    bpe.encode(documents(spark, {i: f"first second{i} third{i}" for i in range(500)}), tokenizer_file).collect()
+    with open(tokenizer_file, encoding="utf-8") as file:
+        content = file.read()
+
+    def held(batches):
+        for _ in batches:
+            pass
+        encoder = bpe._loaded(content)
+        yield pa.RecordBatch.from_pydict({"n": [len(encoder.words) + len(encoder.older)]})
+
+    assert {r.n for r in spark.range(0, 64, 1, 8).mapInArrow(held, "n long").collect()} == {0}
