@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,8 @@ EDIT_RATE = 0.08
 LEAST_CHARS = 40
 #: Benchmark characters compared at once; a larger benchmark is taken in several passes.
 BLOCK_CHARS = 16_000_000
+#: Candidate regions aligned at once.
+REGIONS = 4096
 _TABLE_BITS = 22
 
 
@@ -140,38 +142,41 @@ def aligned_distances(probes: list[bytes], regions: list[bytes], slack: int) ->
     return row.min(axis=1)
 
 
-def _candidates(rows: DataFrame, probes: Probes) -> DataFrame:
+def _verified(rows: DataFrame, probes: Probes) -> DataFrame:
+    """``(id, item, edits, length)`` of every probe found in ``rows``.
+
+    Candidate regions are aligned where they are found, so a task needs one Python worker only.
+    """
+
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
-            found = []
             for first, offsets, data in slices(batch.column(1)):
                 text, kept = folded(data)
                 begin = np.concatenate([[0], np.cumsum(kept)])[offsets]
-                for r, p, diagonal in probes.regions(text, begin):
-                    size = len(probes.texts[p])
-                    slack = 2 * (edit_budget(size) + 1)
-                    # One budget of room on either side of the band.
-                    start = max(diagonal - slack // 2, int(begin[r]))
-                    region = text[start : min(diagonal + size + 2 * slack, int(begin[r + 1]))]
-                    found.append((ids[first + r].as_py(), int(probes.items[p]), probes.texts[p], region.tobytes(), 2 * slack))
-            yield pa.RecordBatch.from_pylist(
-                [dict(zip(("id", "item", "probe", "region", "slack"), x)) for x in found],
-                pa.schema([("id", pa.int64()), ("item", pa.int64()), ("probe", pa.binary()), ("region", pa.binary()), ("slack", pa.int32())]),
-            )
-
-    return rows.mapInArrow(of, "id long, item long, probe binary, region binary, slack int")
-
-
-def _verified(regions: DataFrame) -> DataFrame:
-    def of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for size, own in frame.groupby(frame["probe"].str.len()):
-                edits = aligned_distances(list(own["probe"]), list(own["region"]), int(own["slack"].iloc[0]))
-                out = own[["id", "item"]].assign(edits=edits.astype(np.int64), length=int(size))
-                yield out[edits <= edit_budget(int(size))]
-
-    return regions.mapInPandas(of, "id long, item long, edits long, length long")
+                for some in batched(probes.regions(text, begin), REGIONS):
+                    for length, row, probe, edits in _aligned(some, probes, text, begin):
+                        found = np.flatnonzero(edits <= edit_budget(length))
+                        ids = batch.column(0).take(pa.array(first + row[found]))
+                        columns = [probes.items[probe[found]], edits[found].astype(np.int64), np.full(len(found), length)]
+                        yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["id", "item", "edits", "length"])
+
+    return rows.mapInArrow(of, "id long, item long, edits long, length long")
+
+
+def _aligned(
+    regions: tuple[tuple[int, int, int], ...], probes: Probes, text: np.ndarray, begin: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Probe length, rows, probes and their fewest edits, for the regions of each length of probe."""
+    rows, chosen, diagonals = np.array(regions, np.int64).T
+    lengths = np.array([len(probes.texts[p]) for p in chosen])
+    for length in np.unique(lengths).tolist():
+        own = np.flatnonzero(lengths == length)
+        slack = 2 * (edit_budget(length) + 1)
+        # One budget of room on either side of the band.
+        starts = np.maximum(diagonals[own] - slack // 2, begin[rows[own]])
+        ends = np.minimum(diagonals[own] + length + 2 * slack, begin[rows[own] + 1])
+        around = [text[a:b].tobytes() for a, b in zip(starts, ends)]
+        yield length, rows[own], chosen[own], aligned_distances([probes.texts[p] for p in chosen[own]], around, 2 * slack)
 
 
 def contaminated(
@@ -198,9 +203,9 @@ def contaminated(
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).orderBy("item", "text").collect()
-        regions = _candidates(rows, Probes.of([(r["item"], r["text"]) for r in part]))
-        found = regions if found is None else found.unionAll(regions)
-    best = _verified(found).groupBy("id", "item").agg(F.min(F.struct(F.col("edits") / F.col("length"), "edits", "length")).alias("best"))
+        matches = _verified(rows, Probes.of([(r["item"], r["text"]) for r in part]))
+        found = matches if found is None else found.unionAll(matches)
+    best = found.groupBy("id", "item").agg(F.min(F.struct(F.col("edits") / F.col("length"), "edits", "length")).alias("best"))
     return best.select("id", "item", "best.edits", "best.length")
 
 

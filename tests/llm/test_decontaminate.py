@@ -80,3 +80,10 @@ def test_clean_documents_keep_all_columns(spark, benchmark):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 2, 3]
     assert decontaminate.drop_contaminated(docs, benchmark.where("false")).count() == 4
     assert decontaminate.contaminated(documents(spark, {}), benchmark).count() == 0
+
+
+def test_a_task_needs_one_python_worker(spark, benchmark):
+    """Python workers outlive their task, and each keeps the memory of whatever it runs later."""
+    found = decontaminate.contaminated(documents(spark, {1: "some text"}), benchmark)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "MapInPandas" not in plan
