@@ -31,9 +31,9 @@ def unseen_loads(spark: SparkSession, folder: str, versions: DataFrame) -> DataF
     return versions.join(stored, same, "left_anti")
 
 
-def add_loads(folder: str, versions: DataFrame) -> None:
-    """Add loads, one row per entity-month and load time."""
-    append_rows(versions.select(*KEY, "loaded_at", *MEASURES, F.year("period").alias("yr")), folder, "yr")
+def add_loads(folder: str, loads: DataFrame) -> None:
+    """Add loads of entity-months; rows may repeat."""
+    append_rows(loads.select(*KEY, "loaded_at", *MEASURES, F.year("period").alias("yr")), folder, "yr")
 
 
 def _stored_loads(spark: SparkSession, folder: str, years: Sequence[int] | None) -> DataFrame:

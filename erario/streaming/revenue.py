@@ -18,7 +18,7 @@ from erario.functions.numeric import strict_sum
 from erario.functions.periods import month_from_parts
 from erario.operators.versions import latest_rows
 from erario.plans import analyses
-from erario.plans.panel import apply_swap, sheet_versions
+from erario.plans.panel import apply_swap, sheet_rows
 from erario.presets import INDEX_AFTER, SWAP_CORRECTIONS
 from erario.schema import INDEX_TAXES, MONEY_SUM, SHEET_DDL
 from erario.session import name_key
@@ -84,7 +84,8 @@ def apply_batch(tables: RevenueTables, rows: DataFrame, entities: DataFrame, seq
         append_rows(aside.withColumns(origin), f"{tables.root}/late_loads", "batch")
         accepted = rows.filter(~late)
     append_rows(revenue_rejects(accepted, entities).withColumns(origin), f"{tables.root}/rejects", "batch")
-    add_loads(f"{tables.root}/loads", sheet_versions(accepted))
+    # Repeats of a load are resolved on reading, so a batch needs no aggregation.
+    add_loads(f"{tables.root}/loads", sheet_rows(accepted))
     if totals:
         refresh_totals(tables, entities, accepted)
     if index:

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from erario.sinks.appended import append_rows, read_rows
 from erario.sinks.snapshots import publish, read_published
-from erario.streaming import alerts
+from erario.streaming import alerts, revenue
 from tests.fixtures import entities, sheet, sheet_row
 
 
@@ -63,6 +63,15 @@ def test_late_load_corrects_the_alerts(spark, scratch):
     assert alert_days(spark, tables) == [12]
 
 
+def test_repeats_of_a_load_count_once_on_reading(spark, scratch):
+    """A batch stores its loads as they come, without an aggregation.  The loads are made up for the test."""
+    tables = revenue.RevenueTables(spark, scratch)
+    load = sheet_row("X", 2020, 1, [100] * 10, loaded_at=dt.datetime(2020, 2, 1))
+    revenue.apply_batch(tables, sheet(spark, [load, load]), entities(spark), 0)
+    assert spark.read.parquet(f"{scratch}/loads").count() == 2
+    assert [(r.total, r.n_versions) for r in tables.current(entities(spark)).collect()] == [(100, 1)]
+
+
 def test_empty_publication_replaces_a_full_one(spark, scratch):
     publish(rows(spark, [("a", 1)]), f"{scratch}/p", ["part"])
     publish(rows(spark, []), f"{scratch}/p", ["part"])
