@@ -34,14 +34,23 @@ class AlertTables:
         self.root = root.rstrip("/")
 
 
+def touched_steps(loads: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The steps between the ``loads`` of every entity-month in ``fresh``.
+
+    Joined by entity-month alone, the loads of one are together already when they are compared.
+    """
+    return version_steps(load_versions(loads.join(fresh.select(*KEY), KEY, "left_semi"), KEY, ["total"]))
+
+
 def apply_batch(tables: AlertTables, rows: DataFrame, entities: DataFrame) -> None:
     """Add one batch of loads and compare the loads of the entity-months it touches again."""
     known = sheet_versions(rows, values=["total"]).join(entities.select("entity_id"), "entity_id", "left_semi")
     fresh = known.withColumn("yr", F.year("period")).persist()
     try:
         append_rows(fresh, f"{tables.root}/loads", "yr")
-        loads = read_rows(tables.spark, f"{tables.root}/loads", LOADS).join(fresh.select("yr", *KEY), ["yr", *KEY], "left_semi")
-        steps = version_steps(load_versions(loads, KEY, ["total"]))
+        years = [r.yr for r in fresh.select("yr").distinct().collect()]
+        loads = read_rows(tables.spark, f"{tables.root}/loads", LOADS).filter(F.col("yr").isin(years))
+        steps = touched_steps(loads, fresh)
         steps = steps.withColumns({"written_at": F.current_timestamp(), "yr": F.year("period")})
         append_rows(steps, f"{tables.root}/steps", "yr")
     finally:

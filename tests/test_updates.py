@@ -63,6 +63,18 @@ def test_late_load_corrects_the_alerts(spark, scratch):
     assert alert_days(spark, tables) == [12]
 
 
+def test_loads_are_shuffled_once_to_be_compared(spark):
+    """Joined to a large batch, the loads of an entity-month stay together for the comparison."""
+    loads = spark.range(9).selectExpr("id as entity_id", "date'2020-01-01' as period", "now() as loaded_at", "1.00 as total")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = alerts.touched_steps(loads, loads.where("entity_id > 3"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_repeats_of_a_load_count_once_on_reading(spark, scratch):
     """A batch stores its loads as they come, without an aggregation.  The loads are made up for the test."""
     tables = revenue.RevenueTables(spark, scratch)
