@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from erario import jobs
 from erario.operators.versions import latest_rows, latest_versions, load_versions
+from erario.plans import bulletin
 from erario.plans.forecast import revenue_forecast
-from erario.plans.panel import revision_steps, version_steps
+from erario.plans.panel import clean_panel, earlier_panel, revision_steps, version_steps
 from erario.plans.workbook_load import load_workbooks
-from erario.schema import MEASURES
+from erario.schema import MEASURES, PANEL_COLUMNS
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.fixtures import entities, golden_sheet, lines, prices, sheet, sheet_row
 
@@ -101,6 +103,49 @@ def test_restated_figures_lists_changes_between_editions(spark, folder):
     assert {k[1] for k in found} == {2} and ("nominal_revenue", 2, "2019-04-01", "ipva") not in found
 
 
+def test_two_editions_from_one_read_of_the_sheet(spark, folder, monkeypatch):
+    def stored(rows, path):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(rows, path)
+
+    plans, materialize = [], bulletin.materialize
+    monkeypatch.setattr(bulletin, "materialize", stored)
+    found = jobs.restated_figures(spark, folder, dt.datetime(2022, 12, 1), dt.datetime(2023, 12, 1))
+    assert len(re.findall(r"Relation ?\[[^\]]*loaded_at", " ".join(plans))) == 1
+    assert not [f for f in found.inputFiles() if "revenue_sheet" in f]
+
+
+def test_panel_of_an_earlier_time_equals_the_panel_built_then(spark):
+    early, late = dt.datetime(2022, 1, 31), dt.datetime(2022, 3, 31)
+    days = [dt.datetime(2022, m, 1) for m in (1, 2, 3, 4)]
+    gaps = [None, *range(2, 11)]
+    loads = [
+        ("X", 1, range(10), days[0]), ("X", 1, gaps, days[1]), ("X", 1, range(5, 15), days[1]), ("X", 1, range(10), days[3]),
+        ("X", 2, gaps, days[0]), ("X", 2, gaps, days[0]), ("X", 3, [None] * 10, days[2]), ("X", 4, range(10), days[3]),
+        ("Y", 1, range(10), days[0]), ("Y", 1, [None] * 10, days[2]), ("Y", 13, range(10), days[0]),
+    ]
+    rows = sheet(spark, [sheet_row(state, 2018, mo, values, loaded_at=at) for state, mo, values, at in loads])
+    swap = [("X", dt.date(2018, 1, 1))]
+    both = clean_panel(rows, entities(spark), corrections=swap, as_of=late, also_as_of=early)
+    for as_of, got in ((early, earlier_panel(both)), (late, both.select(PANEL_COLUMNS))):
+        alone = clean_panel(rows, entities(spark), corrections=swap, as_of=as_of)
+        assert_same_rows(rows_of_spark(got), rows_of_spark(alone), str(as_of))
+    assert {(r.state, r.period.month) for r in both.filter("is_revised").collect()} == {("X", 1), ("Y", 1)}
+
+
+def test_editions_may_be_compared_in_either_order(spark, folder):
+    late = [sheet_row("Y", 2019, mo, [10] * 10, loaded_at=dt.datetime(2023, 1, 1)) for mo in (4, 12)]
+    sheet(spark, late).write.mode("append").parquet(f"{folder}/revenue_sheet.parquet")
+    editions = dt.datetime(2022, 12, 1), dt.datetime(2023, 12, 1)
+
+    def amounts(before, after):
+        found = jobs.restated_figures(spark, folder, before, after).filter("section = 'nominal_revenue' and series = 'icms'")
+        return {str(r.period): (r.value_before, r.value_after) for r in found.collect()}
+
+    assert amounts(*editions) == {"2019-04-01": (100.0, 10.0)}
+    assert amounts(*editions[::-1]) == {"2019-04-01": (10.0, 100.0), "2019-12-01": (10.0, None)}
+
+
 def test_state_bulletin_holds_the_rows_of_its_queries(spark, folder):
     got = jobs.state_bulletin(spark, folder, "X")
     nominal = jobs.nominal_revenue(spark, folder).filter("state = 'X'").select("entity_id", "period", "tax", "amount_millions")
